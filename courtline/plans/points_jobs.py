@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import matches, points
+from courtline.operators import matches, points, stats
 from courtline.sources.tables import read_table, write_parquet
 
 
@@ -78,3 +78,45 @@ def match_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def match_rejects(spark: SparkSession, base: str) -> DataFrame:
     return matches.match_rejects(load_clean_points(spark, base))
+
+
+def _summary(spark: SparkSession, base: str) -> DataFrame:
+    return matches.match_summary(load_clean_points(spark, base))
+
+
+def top_first_serve_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return stats.top_first_serve_by_year(_summary(spark, base))
+
+
+def player_year_serve_trend(spark: SparkSession, base: str) -> DataFrame:
+    return stats.player_year_serve_trend(_summary(spark, base))
+
+
+def approx_first_serve_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return stats.approx_first_serve_quantiles(_summary(spark, base))
+
+
+def approx_distinct_players_per_year(spark: SparkSession, base: str) -> DataFrame:
+    return stats.approx_distinct_players_per_year(_summary(spark, base))
+
+
+def player_career_serve_stats(spark: SparkSession, base: str) -> DataFrame:
+    return stats.player_career_serve_stats(_summary(spark, base))
+
+
+def head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    return stats.head_to_head(_summary(spark, base))
+
+
+def tournament_year_serve_stats(spark: SparkSession, base: str) -> DataFrame:
+    return stats.tournament_year_serve_stats(_summary(spark, base))
+
+
+def serve_direction_mix(spark: SparkSession, base: str) -> DataFrame:
+    clean = load_clean_points(spark, base)
+    return stats.serve_direction_mix(clean, matches.match_summary(clean))
+
+
+def ace_and_volley_rates(spark: SparkSession, base: str) -> DataFrame:
+    clean = load_clean_points(spark, base)
+    return stats.ace_and_volley_rates(clean, matches.match_summary(clean))
