@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import features, matches, points, tables
+from courtline.operators import features, history, matches, points, search, tables
 from courtline.session import scratch_path
 from courtline.sources.tables import (
     read_player_match_csv, read_points, read_table, write_parquet, write_player_match_csv,
@@ -135,3 +135,15 @@ def load_match_features(spark: SparkSession, base: str, out: str | None = None)
     write_parquet(checked.where(F.col("problem").isNull()).drop("problem"), f"{out}/usable")
     write_parquet(checked.where(F.col("problem").isNotNull()), f"{out}/quarantine")
     return checked
+
+
+def search_players(spark: SparkSession, base: str) -> DataFrame:
+    return search.search_players(read_table(spark, base, "search_log"), read_table(spark, base, "player_store"))
+
+
+def player_histories(spark: SparkSession, base: str) -> DataFrame:
+    return history.player_histories(read_table(spark, base, "match_features"))
+
+
+def explode_player_histories(spark: SparkSession, base: str) -> DataFrame:
+    return history.explode_player_histories(player_histories(spark, base))
