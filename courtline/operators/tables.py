@@ -113,12 +113,14 @@ def upsert_matches(store: DataFrame, players: DataFrame, tournaments: DataFrame,
     return MatchMerge(attach_names(merged, players, tournaments), overwritten)
 
 
-RULES = [
-    ("same_players", F.col("player1_id") == F.col("player2_id")),
-    ("winner_not_player", ~F.col("winner_id").isin(F.col("player1_id"), F.col("player2_id"))),
-    ("loser_not_player", ~F.col("loser_id").isin(F.col("player1_id"), F.col("player2_id"))),
-    ("winner_is_loser", F.col("winner_id") == F.col("loser_id")),
-]
+def match_rules():
+    """The row-level match rules, in reporting order: (name, broken condition)."""
+    return [
+        ("same_players", F.col("player1_id") == F.col("player2_id")),
+        ("winner_not_player", ~F.col("winner_id").isin(F.col("player1_id"), F.col("player2_id"))),
+        ("loser_not_player", ~F.col("loser_id").isin(F.col("player1_id"), F.col("player2_id"))),
+        ("winner_is_loser", F.col("winner_id") == F.col("loser_id")),
+    ]
 
 
 def validate_matches(matches: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def validate_matches(matches: DataFrame, players: DataFrame, tournaments: DataFr
            .where(F.col("n_key") > 1))
     m = (matches.join(unknown_p, "id", "left").join(known_t, "tournament_id", "left")
          .join(dup, MATCH_KEY, "left"))
-    checks = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in RULES]
+    checks = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in match_rules()]
     checks += [
         F.when(F.col("unknown_player").isNotNull(), F.lit("unknown_player")),
         F.when(F.col("t_known").isNull(), F.lit("unknown_tournament")),
