@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import match_ids
-from courtline.operators.points import point_order_key, serve_flags
+from courtline.operators.points import last_point_key, serve_flags
 
 NO_WINNER = "no_winner"
 NO_SERVICE_POINTS = "no_service_points"
@@ -53,7 +53,7 @@ def match_stats(clean: DataFrame) -> DataFrame:
         ]
     return pts.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("n_points"),
-        F.max_by(F.col("point_winner"), point_order_key()).alias("last_winner"),
+        F.max_by(F.col("point_winner"), last_point_key()).alias("last_winner"),
         *stats,
     )
 

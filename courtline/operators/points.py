@@ -95,6 +95,16 @@ def point_order_key():
     )
 
 
+def last_point_key():
+    """Order key whose maximum row gives the point winner of the last point.
+
+    Points tied on natural ``pt`` order and on ``point_winner`` share the
+    winner, so the remaining tiebreak fields of :func:`point_order_key`
+    cannot change the result and are left out of the aggregation buffer.
+    """
+    return F.struct(match_ids.natural_order_key(F.col("pt")).alias("pt_key"), F.col("point_winner"))
+
+
 def point_order(points: DataFrame) -> DataFrame:
     """Number the points of each match 1..n in natural point order."""
     w = Window.partitionBy("match_id").orderBy(point_order_key())

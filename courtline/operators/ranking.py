@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.session import reliable_checkpoint
+
 DEFAULT_BUCKETS = 256
 
 
@@ -20,10 +22,12 @@ def dense_ids(df: DataFrame, key_cols: list[str], base: int, id_col: str, bucket
     """Give every row of ``df`` (distinct on ``key_cols``) an id ``base, base+1, ...``.
 
     Ids are deterministic for the same rows, dense and unique; the order of
-    ids follows hash bucket, then key, not the key alone.
+    ids follows hash bucket, then key, not the key alone.  The rows to
+    number are materialised once, so the bucket totals and the numbering
+    read the same data.
     """
     b = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    d = df.withColumn("__b", b)
+    d = reliable_checkpoint(df.withColumn("__b", b))
     local = F.row_number().over(Window.partitionBy("__b").orderBy(*key_cols)) - 1
     d = d.withColumn("__local", local)
     totals = d.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))

@@ -56,11 +56,15 @@ def approx_first_serve_quantiles(summary: DataFrame, accuracy: int = 10_000) ->
 
 
 def approx_distinct_players_per_year(summary: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per year: exact match count and a HyperLogLog++ count of distinct players."""
+    """Per year: exact match count and a HyperLogLog++ count of distinct players.
+
+    One pass over the two entries of each match: matches are half the
+    entries, players a mergeable sketch per task.
+    """
     names = summary.select("year", F.explode(F.array("player1", "player2")).alias("player"))
-    players = names.groupBy("year").agg(F.approx_count_distinct("player", rsd).alias("players"))
-    counts = summary.groupBy("year").agg(F.count(F.lit(1)).alias("matches"))
-    return counts.join(players, "year").select("year", "matches", "players")
+    return names.groupBy("year").agg(
+        (F.count(F.lit(1)) / 2).cast("bigint").alias("matches"),
+        F.approx_count_distinct("player", rsd).alias("players"))
 
 
 def player_career_serve_stats(summary: DataFrame) -> DataFrame:

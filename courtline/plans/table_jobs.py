@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import features, history, matches, points, search, tables
-from courtline.session import scratch_path
+from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import (
     read_player_match_csv, read_points, read_table, write_parquet, write_player_match_csv,
 )
@@ -67,7 +67,8 @@ def export_player_match_features(spark: SparkSession, base: str, out: str | None
 
 
 def _summary(spark: SparkSession, base: str) -> DataFrame:
-    return matches.match_summary(points.clean_points(read_table(spark, base, "points")))
+    """Accepted matches, materialised once for the merges that read them repeatedly."""
+    return reliable_checkpoint(matches.match_summary(points.clean_points(read_table(spark, base, "points"))))
 
 
 def upsert_players(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +80,7 @@ def upsert_tournaments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _merge(spark: SparkSession, base: str) -> tables.MatchMerge:
-    summary = _summary(spark, base).cache()
+    summary = _summary(spark, base)
     players, tournaments, stored = _stores(spark, base)
     new_players = tables.upsert_players(players, summary).drop("is_new")
     new_tournaments = tables.upsert_tournaments(tournaments, summary).drop("is_new")

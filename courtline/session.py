@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
@@ -39,6 +40,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    The plan is persisted while the checkpoint is written, so it is computed
+    once rather than once for the job and again for the checkpoint files.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
