@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.modeling import sigmoid
 from courtline.operators.ranking import DEFAULT_BUCKETS, prefix_before
+from courtline.session import reliable_checkpoint
 
 LABELS = {0: "loss", 1: "win"}
 
@@ -118,12 +119,11 @@ def roc_curve(scored: DataFrame, by: list[str], weight: str, drop_intermediate:
     An interior point is dropped when the steps into and out of it both add
     false positives only or both add true positives only.
     """
-    g = _by_score(scored, by, weight).withColumn("one", F.lit(1))
+    g = reliable_checkpoint(_by_score(scored, by, weight).withColumn("one", F.lit(1)))
     order = [F.col("probability").desc()]
     bucket = _score_bucket(F.col("probability"), True)
-    d = prefix_before(g, by, order, bucket, "pos", "pos_before")
-    d = prefix_before(d, by, order, bucket, "neg", "neg_before")
-    d = prefix_before(d, by, order, bucket, "one", "idx")
+    d = prefix_before(g, by, order, bucket, ["pos", "neg", "one"], ["pos_before", "neg_before", "idx"])
+    d = reliable_checkpoint(d)
     tot = d.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
     nxt = d.select(*by, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
     d = d.join(nxt, [*by, "idx"], "left").join(tot, by) if by else _join_one(d.join(nxt, "idx", "left"), tot)

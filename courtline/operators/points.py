@@ -7,10 +7,11 @@ gather a whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import match_ids, notation
+from courtline.operators.ranking import prefix_before
 from courtline.schemas import POINT_FIELDS
 
 
@@ -105,13 +106,33 @@ def last_point_key():
     return F.struct(match_ids.natural_order_key(F.col("pt")).alias("pt_key"), F.col("point_winner"))
 
 
+def _order_bucket():
+    """Bucket of a point that never decreases along natural point order.
+
+    Numbers of up to 18 digits fall in buckets of 1024 consecutive values per
+    digit count; longer numbers share one bucket per match; points without
+    leading digits come first.
+    """
+    k = match_ids.natural_order_key(F.col("pt"))
+    n = k["n_digits"]
+    value = F.when(n <= 18, k["digits"].cast("bigint"))
+    return (F.when(n.isNull(), F.lit(-1).cast("bigint"))
+            .when(n <= 18, n.cast("bigint") * F.lit(1 << 56) + F.shiftright(value, 10))
+            .otherwise(F.lit(19 * (1 << 56)).cast("bigint")))
+
+
 def point_order(points: DataFrame) -> DataFrame:
-    """Number the points of each match 1..n in natural point order."""
-    w = Window.partitionBy("match_id").orderBy(point_order_key())
-    return points.select(
-        "match_id", "pt", "point_winner", "server",
-        F.row_number().over(w).cast("bigint").alias("seq"),
-    )
+    """Number the points of each match 1..n in natural point order.
+
+    The numbering is a running count in point order within each match,
+    computed per (match, point-number range) bucket and shifted by the
+    counts of earlier buckets, so even a match holding a large share of all
+    rows is numbered by many tasks.
+    """
+    d = points.select("match_id", "pt", "point_winner", "server", point_order_key().alias("__k"),
+                      F.lit(1).alias("__one"))
+    d = prefix_before(d, ["match_id"], [F.col("__k")], _order_bucket(), "__one", "__before")
+    return d.select("match_id", "pt", "point_winner", "server", (F.col("__before") + 1).cast("bigint").alias("seq"))
 
 
 def count_matches(raw: DataFrame, clean: DataFrame) -> DataFrame:

@@ -47,21 +47,42 @@ def hash_bucket(h: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def prefix_before(df: DataFrame, by: list[str], order: list[Column], bucket: Column,
-                  weight: str, out: str) -> DataFrame:
+                  weight: str | list[str], out: str | list[str]) -> DataFrame:
     """Add ``out``: the total ``weight`` of rows before each row within ``by``.
 
-    ``order`` must totally order the rows of a group and ``bucket`` must not
-    decrease along that order.  Rows are totalled inside their bucket and
-    shifted by the totals of the earlier buckets of the same group.
+    ``weight`` and ``out`` may be lists to total several columns in one
+    pass.  ``order`` must totally order the rows of a group and ``bucket``
+    must not decrease along that order.  Rows are totalled inside their
+    bucket and shifted by the totals of the earlier buckets of the same
+    group.
     """
-    d = df.withColumn("__b", bucket)
+    weights = [weight] if isinstance(weight, str) else list(weight)
+    outs = [out] if isinstance(out, str) else list(out)
+    b = df.withColumn("__b", bucket)
+    totals = b.groupBy(*by, "__b").agg(*[F.sum(w).alias(f"__t{i}") for i, w in enumerate(weights)])
     w_in = Window.partitionBy(*by, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__local", F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
-    totals = d.groupBy(*by, "__b").agg(F.sum(weight).alias("__t"))
+    d = b.withColumns({f"__l{i}": F.coalesce(F.sum(w).over(w_in), F.lit(0)) for i, w in enumerate(weights)})
     w_b = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__b", F.coalesce(F.sum("__t").over(w_b), F.lit(0)).alias("__off"))
+    offsets = totals.select(*by, "__b", *[F.coalesce(F.sum(f"__t{i}").over(w_b), F.lit(0)).alias(f"__o{i}")
+                                          for i in range(len(weights))])
     if not by:
         offsets = F.broadcast(offsets)
-    return (d.join(offsets, [*by, "__b"])
-            .withColumn(out, F.col("__off") + F.col("__local"))
-            .drop("__b", "__local", "__off"))
+    j = d.join(offsets, [*by, "__b"])
+    j = j.withColumns({o: F.col(f"__o{i}") + F.col(f"__l{i}") for i, o in enumerate(outs)})
+    return j.drop("__b", *[f"__l{i}" for i in range(len(weights))], *[f"__o{i}" for i in range(len(weights))])
+
+
+def top_k(df: DataFrame, by: list[str], order: list[Column], k: int, rank_col: str = "rank",
+          salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group of ``by`` in ``order``, numbered 1..k.
+
+    Two stages: each group is first cut to ``k`` rows per salt (a hash of
+    the row), then the at most ``k * salts`` survivors are ranked, so a group
+    holding a large share of the rows is reduced by many tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    first = (df.withColumn("__s", salt)
+             .withColumn("__r", F.row_number().over(Window.partitionBy(*by, "__s").orderBy(*order)))
+             .where(F.col("__r") <= k).drop("__s", "__r"))
+    return (first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int"))
+            .where(F.col(rank_col) <= k))

@@ -11,9 +11,11 @@ query that matches very many names is ranked by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.ranking import top_k
+
 WHITE_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 GRAM = 3
 SALTS = 64
@@ -43,9 +45,5 @@ def search_players(searches: DataFrame, players: DataFrame, limit: int = 20) ->
             .where(F.contains(F.col("lname"), F.col("q")))
             .select("q", "player_id", "name"))
     order = [F.col("name").asc(), F.col("player_id").asc()]
-    salted = (cand.withColumn("__s", F.pmod(F.xxhash64("player_id"), F.lit(SALTS)))
-              .withColumn("__r", F.row_number().over(Window.partitionBy("q", "__s").orderBy(*order)))
-              .where(F.col("__r") <= limit))
-    top = (salted.withColumn("rank", F.row_number().over(Window.partitionBy("q").orderBy(*order)).cast("int"))
-           .where(F.col("rank") <= limit).select("q", "rank", "player_id", "name"))
+    top = top_k(cand, ["q"], order, limit, salts=SALTS).select("q", "rank", "player_id", "name")
     return s.join(top, "q").select("search_id", "rank", "player_id", "name")

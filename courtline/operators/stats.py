@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.matches import player_entries
 from courtline.operators.points import serve_flags
+from courtline.operators.ranking import top_k
 
 
 def top_first_serve_by_year(summary: DataFrame, k: int = 10, min_matches: int = 5) -> DataFrame:
@@ -21,10 +22,8 @@ def top_first_serve_by_year(summary: DataFrame, k: int = 10, min_matches: int =
     per = (player_entries(summary).groupBy("year", "player")
            .agg(F.count(F.lit(1)).alias("matches"), F.avg("first_serve_pctg").alias("avg_first_serve_pctg"))
            .where(F.col("matches") >= min_matches))
-    w = Window.partitionBy("year").orderBy(F.desc("avg_first_serve_pctg"), F.asc("player"))
-    return (per.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("year", "rank", "player", "matches", "avg_first_serve_pctg"))
+    ranked = top_k(per, ["year"], [F.desc("avg_first_serve_pctg"), F.asc("player")], k)
+    return ranked.select("year", "rank", "player", "matches", "avg_first_serve_pctg")
 
 
 def player_year_serve_trend(summary: DataFrame) -> DataFrame:

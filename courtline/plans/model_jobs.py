@@ -245,6 +245,45 @@ def decision_contours(spark: SparkSession, base: str) -> DataFrame:
     return ev.contours(spark, grid, x1, m["intercept_raw"], m["coef_raw"][0], m["coef_raw"][1])
 
 
+def fit_evaluation_models(split: DataFrame, st: dict) -> dict:
+    """Fit the train-side model and the three all-row models in one grouped run.
+
+    Each model is one group of the same solver.  One-feature models get a
+    zero second feature, whose penalised coefficient is exactly 0, so each
+    group solves the same problem as a fit on its own features.
+    """
+    (m1, s1), (m2, s2) = st["first_serve_pctg"], st["double_faults"]
+    fs, dfl = F.col("first_serve_pctg").cast("double"), F.col("double_faults").cast("double")
+    zero = F.lit(0.0)
+
+    def problem(name, x1, x2, w):
+        return split.select(F.lit(name).alias("model"), x1.alias("x1"), x2.alias("x2"), "win", F.col(w).alias("w"))
+
+    rows = (problem("train", fs, dfl, "train_w")
+            .unionByName(problem("first_serve", fs, zero, "w"))
+            .unionByName(problem("double_faults", dfl, zero, "w"))
+            .unionByName(problem("standardized", (fs - F.lit(m1)) / F.lit(s1), (dfl - F.lit(m2)) / F.lit(s2), "w")))
+    fits = {r["model"]: r for r in md.fit_logistic(rows, ["model"], ["x1", "x2"], "win", weight="w").collect()}
+
+    def one(name, k):
+        r = fits[name]
+        return {"intercept": r["intercept"], "coef": list(r["coef"])[:k], "n_rows": r["n_rows"]}
+
+    std = one("standardized", 2)
+    scales = [s1, s2]
+    means = [m1, m2]
+    return {
+        "train": one("train", 2),
+        "first_serve": one("first_serve", 1),
+        "double_faults": one("double_faults", 1),
+        "standardized": {
+            "intercept_std": std["intercept"], "coef_std": std["coef"],
+            "coef_raw": [std["coef"][i] / scales[i] for i in range(2)],
+            "intercept_raw": std["intercept"] - sum(std["coef"][i] * means[i] / scales[i] for i in range(2)),
+        },
+    }
+
+
 def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Whole-field evaluation: split, four fits, test metrics; writes every table.
 
@@ -254,14 +293,13 @@ def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None)
     out = out or scratch_path(spark, "evaluation")
     weighted = weighted_training(spark, base)
     split = reliable_checkpoint(md.stratified_split(weighted, [], seed=SEED))
-    m = train_model(split)
+    b = _bounds_dict(weighted)
+    models = fit_evaluation_models(split, standardization(weighted))
+    m, fs, dfm = models["train"], models["first_serve"], models["double_faults"]
     scored = reliable_checkpoint(
         ev.score_rows(split.where(F.col("test_w") > 0), m["intercept"], m["coef"][0], m["coef"][1]))
     counts = ev.confusion_counts(scored, [], "test_w")
-    b = _bounds_dict(weighted)
-    fs = _fit_one(weighted, ["first_serve_pctg"])
-    dfm = _fit_one(weighted, ["double_faults"])
-    grid, std, (lo1, hi1) = _surface(spark, weighted)
+    grid, std, (lo1, hi1) = _surface(spark, weighted, models["standardized"])
     write_parquet(ev.classification_report(counts, []), f"{out}/report")
     write_parquet(ev.roc_curve(scored, [], "test_w"), f"{out}/roc_curve")
     write_parquet(ev.curve(spark, CURVE_STEPS, b["min_first_serve_pctg"] - FIRST_SERVE_PAD,
@@ -279,12 +317,14 @@ def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None)
                                           F.struct(F.lit("test").alias("split"), F.col("test_w").alias("n")))))
     write_parquet(sides.where(F.col("n") > 0).groupBy("split", "label", "first_serve_pctg", "double_faults")
                   .agg(F.sum("n").cast("bigint").alias("n")), f"{out}/split_scatter")
-    auc = ev.roc_auc(scored, [], "test_w")
-    sizes = split.agg(F.sum("w").cast("bigint").alias("n_rows"), F.sum("train_w").cast("bigint").alias("n_train"),
-                      F.sum("test_w").cast("bigint").alias("n_test"))
-    head = ev._join_one(ev._join_one(sizes, counts), auc.select("auc"))
-    return head.select("n_rows", "n_train", "n_test", "tn", "fp", "fn", "tp",
-                       ((F.col("tn") + F.col("tp")) / F.col("n_test")).alias("accuracy"), "auc")
+    head = ev._join_one(ev._join_one(
+        split.agg(F.sum("w").cast("bigint").alias("n_rows"), F.sum("train_w").cast("bigint").alias("n_train"),
+                  F.sum("test_w").cast("bigint").alias("n_test")), counts),
+        ev.roc_auc(scored, [], "test_w").select("auc"))
+    write_parquet(head.select("n_rows", "n_train", "n_test", "tn", "fp", "fn", "tp",
+                              ((F.col("tn") + F.col("tp")) / F.col("n_test")).alias("accuracy"), "auc"),
+                  f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def _player_split(weighted: DataFrame, elig: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import matches, points, stats
+from courtline.session import scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
 
@@ -25,13 +26,11 @@ def load_clean_points(spark: SparkSession, base: str) -> DataFrame:
 def ingest_points(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Read the log, remove lets, drop re-delivered copies; write the clean table.
 
-    When ``out`` is given the clean table is written there (replacing that
-    folder only) and the written table is returned.
+    The clean table is written to ``out`` (by default a new folder below the
+    checkpoint folder) and the written table is returned.
     """
-    clean = load_clean_points(spark, base)
-    if out is None:
-        return clean
-    write_parquet(clean, out)
+    out = out or scratch_path(spark, "clean-points")
+    write_parquet(load_clean_points(spark, base), out)
     return spark.read.parquet(out)
 
 

@@ -105,3 +105,22 @@ def test_expand_spreads_large_weights(spark):
     df = spark.createDataFrame([("x", 250_001), ("y", 3)], "k string, n bigint")
     out = md.expand(df, "n").groupBy("k").count().collect()
     assert {r["k"]: r["count"] for r in out} == {"x": 250_001, "y": 3}
+
+
+def test_evaluation_models_fitted_together_equal_separate_fits(spark):
+    from courtline.plans import model_jobs
+
+    rows = sample_rows(70, 8) + sample_rows(30, 9, "B")
+    weighted = md.weighted_rows(rows_df(spark, rows))
+    split = md.stratified_split(weighted, [])
+    st = model_jobs.standardization(weighted)
+    together = model_jobs.fit_evaluation_models(split, st)
+    fs = md.fit_logistic(weighted, [], ["first_serve_pctg"], "win", weight="w").first()
+    tr = md.fit_logistic(split, [], md.FEATURES, "win", weight="train_w").first()
+    std = model_jobs.standardized_fit(weighted)
+    assert np.allclose([together["first_serve"]["intercept"], *together["first_serve"]["coef"]],
+                       [fs["intercept"], *fs["coef"]], rtol=1e-9)
+    assert np.allclose([together["train"]["intercept"], *together["train"]["coef"]],
+                       [tr["intercept"], *tr["coef"]], rtol=1e-9)
+    assert np.allclose(together["standardized"]["coef_raw"], std["coef_raw"], rtol=1e-9)
+    assert np.isclose(together["standardized"]["intercept_raw"], std["intercept_raw"], rtol=1e-9)
