@@ -31,10 +31,10 @@ p AS (
 SELECT match_id,
        CASE WHEN NOT ok THEN 'bad_match_id' WHEN d IS NULL THEN 'bad_date' ELSE 'ok' END AS status,
        CASE WHEN ok THEN d END AS match_date, CASE WHEN ok THEN CAST(year(d) AS INTEGER) END AS year,
-       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 2), '_', ' ') END,
-       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 3), '_', ' ') END,
-       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 4), '_', ' ') END,
-       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 5), '_', ' ') END
+       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 2), '_', ' ') END AS tournament,
+       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 3), '_', ' ') END AS round,
+       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 4), '_', ' ') END AS player1,
+       CASE WHEN ok AND d IS NOT NULL THEN replace(regexp_extract(match_id, {_ID}, 5), '_', ' ') END AS player2
 FROM p
 """
 
@@ -71,8 +71,8 @@ _OUT = ("CASE substr({c}, 2, 1) WHEN '@' THEN 'unforced error' WHEN '#' THEN 'fo
 
 DECODE_NOTATION_CODES = f"""
 SELECT match_id, pt, first_serve, second_serve,
-       {_DIR.format(c='first_serve')}, {_DIR.format(c='second_serve')},
-       {_OUT.format(c='first_serve')}, {_OUT.format(c='second_serve')}
+       {_DIR.format(c='first_serve')} AS first_direction, {_DIR.format(c='second_serve')} AS second_direction,
+       {_OUT.format(c='first_serve')} AS first_outcome, {_OUT.format(c='second_serve')} AS second_outcome
 FROM ({CLEAN_POINTS})
 """
 
@@ -125,15 +125,16 @@ WITH r AS (
                  first_serve, second_serve, notes, point_winner
     ORDER BY loaded_at, source_file) AS k
   FROM points)
-SELECT source_file, min(loaded_at), count(*), count(*) FILTER (WHERE k > 1), count(DISTINCT match_id)
+SELECT source_file, min(loaded_at) AS loaded_at, count(*) AS n_rows, count(*) FILTER (WHERE k > 1) AS n_repeats,
+       count(DISTINCT match_id) AS n_matches
 FROM r GROUP BY source_file
 """
 
 LATE_POINTS = f"""
 WITH c AS ({CLEAN_POINTS}),
 m AS (SELECT match_id, min(first_loaded_at) AS f, max(first_loaded_at) AS l FROM c GROUP BY match_id)
-SELECT m.match_id, m.f, m.l, count(*) FILTER (WHERE c.first_loaded_at > m.f),
-       CAST(floor((epoch_us(m.l) - epoch_us(m.f)) / 86400000000) AS INTEGER)
+SELECT m.match_id, m.f AS first_load, m.l AS last_load, count(*) FILTER (WHERE c.first_loaded_at > m.f) AS late_points,
+       CAST(floor((epoch_us(m.l) - epoch_us(m.f)) / 86400000000) AS INTEGER) AS lag_days
 FROM m JOIN c USING (match_id)
 WHERE m.l > m.f
 GROUP BY m.match_id, m.f, m.l

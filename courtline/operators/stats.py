@@ -17,10 +17,20 @@ from courtline.operators.points import serve_flags
 from courtline.operators.ranking import top_k
 
 
+def mean_of_tenths(c: str):
+    """Mean of values carrying one decimal: an exact decimal sum divided once in double.
+
+    Summing doubles in task order can differ in the last bit between runs
+    and engines; the decimal sum cannot, so the mean is the same double
+    everywhere.
+    """
+    return F.sum(F.col(c).cast("decimal(38,1)")).cast("double") / F.count(c)
+
+
 def top_first_serve_by_year(summary: DataFrame, k: int = 10, min_matches: int = 5) -> DataFrame:
     """Per year, the ``k`` best average first-serve percentages (at least ``min_matches``)."""
     per = (player_entries(summary).groupBy("year", "player")
-           .agg(F.count(F.lit(1)).alias("matches"), F.avg("first_serve_pctg").alias("avg_first_serve_pctg"))
+           .agg(F.count(F.lit(1)).alias("matches"), mean_of_tenths("first_serve_pctg").alias("avg_first_serve_pctg"))
            .where(F.col("matches") >= min_matches))
     ranked = top_k(per, ["year"], [F.desc("avg_first_serve_pctg"), F.asc("player")], k)
     return ranked.select("year", "rank", "player", "matches", "avg_first_serve_pctg")
@@ -31,7 +41,7 @@ def player_year_serve_trend(summary: DataFrame) -> DataFrame:
     per = (player_entries(summary).groupBy("player", "year")
            .agg(F.count(F.lit(1)).alias("matches"),
                 F.count_if("win").alias("wins"),
-                F.avg("first_serve_pctg").alias("avg_first_serve_pctg")))
+                mean_of_tenths("first_serve_pctg").alias("avg_first_serve_pctg")))
     w = Window.partitionBy("player").orderBy("year")
     prev = F.lag(F.struct("year", "avg_first_serve_pctg")).over(w)
     return (per.withColumn("prev", prev)
@@ -71,8 +81,8 @@ def player_career_serve_stats(summary: DataFrame) -> DataFrame:
     return (player_entries(summary).groupBy("player")
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.count_if("win").alias("wins"),
-                 F.avg("first_serve_pctg").alias("avg_first_serve_pctg"),
-                 F.avg("second_serve_pctg").alias("avg_second_serve_pctg"),
+                 mean_of_tenths("first_serve_pctg").alias("avg_first_serve_pctg"),
+                 mean_of_tenths("second_serve_pctg").alias("avg_second_serve_pctg"),
                  F.sum("double_faults").alias("double_faults"),
                  F.min("year").alias("first_year"),
                  F.max("year").alias("last_year")))
@@ -92,8 +102,8 @@ def tournament_year_serve_stats(summary: DataFrame) -> DataFrame:
     """Per tournament and year: matches, mean serve percentages, double faults."""
     return (player_entries(summary).groupBy("tournament", "year")
             .agg((F.count(F.lit(1)) / 2).cast("bigint").alias("matches"),
-                 F.avg("first_serve_pctg").alias("avg_first_serve_pctg"),
-                 F.avg("second_serve_pctg").alias("avg_second_serve_pctg"),
+                 mean_of_tenths("first_serve_pctg").alias("avg_first_serve_pctg"),
+                 mean_of_tenths("second_serve_pctg").alias("avg_second_serve_pctg"),
                  F.sum("double_faults").alias("double_faults")))
 
 

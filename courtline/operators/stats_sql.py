@@ -25,14 +25,14 @@ entries AS (
 
 TOP_FIRST_SERVE_BY_YEAR = _ENTRIES + """
 SELECT year, rank, player, matches, avg_first_serve_pctg FROM (
-  SELECT year, player, count(*) AS matches, avg(fs) AS avg_first_serve_pctg,
-         row_number() OVER (PARTITION BY year ORDER BY avg(fs) DESC, player) AS rank
+  SELECT year, player, count(*) AS matches, (CAST(sum(CAST(fs AS DECIMAL(38,1))) AS DOUBLE) / count(fs)) AS avg_first_serve_pctg,
+         row_number() OVER (PARTITION BY year ORDER BY (CAST(sum(CAST(fs AS DECIMAL(38,1))) AS DOUBLE) / count(fs)) DESC, player) AS rank
   FROM entries GROUP BY year, player HAVING count(*) >= 5)
 WHERE rank <= 10
 """
 
 PLAYER_YEAR_SERVE_TREND = _ENTRIES + """, py AS (
-  SELECT player, year, count(*) AS matches, count(*) FILTER (WHERE win) AS wins, avg(fs) AS a
+  SELECT player, year, count(*) AS matches, count(*) FILTER (WHERE win) AS wins, (CAST(sum(CAST(fs AS DECIMAL(38,1))) AS DOUBLE) / count(fs)) AS a
   FROM entries GROUP BY player, year)
 SELECT player, year, matches, wins, a AS avg_first_serve_pctg,
        lag(year) OVER w AS prev_year, a - lag(a) OVER w AS change
@@ -40,21 +40,22 @@ FROM py WINDOW w AS (PARTITION BY player ORDER BY year)
 """
 
 PLAYER_CAREER_SERVE_STATS = _ENTRIES + """
-SELECT player, count(*) AS matches, count(*) FILTER (WHERE win) AS wins, avg(fs), avg(ss),
-       sum(df), min(year), max(year)
+SELECT player, count(*) AS matches, count(*) FILTER (WHERE win) AS wins, (CAST(sum(CAST(fs AS DECIMAL(38,1))) AS DOUBLE) / count(fs)) AS avg_first_serve_pctg,
+       (CAST(sum(CAST(ss AS DECIMAL(38,1))) AS DOUBLE) / count(ss)) AS avg_second_serve_pctg, sum(df) AS double_faults, min(year) AS first_year, max(year) AS last_year
 FROM entries GROUP BY player
 """
 
 HEAD_TO_HEAD = f"""
 WITH ms AS ({MATCH_SUMMARY})
-SELECT least(player1, player2) AS a, greatest(player1, player2) AS b, count(*),
-       count(*) FILTER (WHERE winner = least(player1, player2)),
-       count(*) FILTER (WHERE winner = greatest(player1, player2))
-FROM ms GROUP BY a, b
+SELECT least(player1, player2) AS player_a, greatest(player1, player2) AS player_b, count(*) AS matches,
+       count(*) FILTER (WHERE winner = least(player1, player2)) AS wins_a,
+       count(*) FILTER (WHERE winner = greatest(player1, player2)) AS wins_b
+FROM ms GROUP BY player_a, player_b
 """
 
 TOURNAMENT_YEAR_SERVE_STATS = _ENTRIES + """
-SELECT tournament, year, count(DISTINCT match_id), avg(fs), avg(ss), sum(df)
+SELECT tournament, year, count(DISTINCT match_id) AS matches, (CAST(sum(CAST(fs AS DECIMAL(38,1))) AS DOUBLE) / count(fs)) AS avg_first_serve_pctg,
+       (CAST(sum(CAST(ss AS DECIMAL(38,1))) AS DOUBLE) / count(ss)) AS avg_second_serve_pctg, sum(df) AS double_faults
 FROM entries GROUP BY tournament, year
 """
 

@@ -22,7 +22,8 @@ SELECT id, match_id, problems FROM m WHERE len(problems) > 0
 """
 
 DENORMALIZED_MATCHES = """
-SELECT m.id, m.match_id, a.name, b.name, w.name, l.name, t.name, t.year, m.round
+SELECT m.id, m.match_id, a.name AS player1, b.name AS player2, w.name AS winner, l.name AS loser,
+       t.name AS tournament, t.year, m.round
 FROM match_store m
 JOIN player_store a ON a.player_id = m.player1_id
 JOIN player_store b ON b.player_id = m.player2_id
@@ -38,14 +39,15 @@ WITH k AS (
   SELECT player_id, name,
          lower(regexp_replace(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g')) AS name_key
   FROM player_store)
-SELECT name_key, count(*), list_sort(list(player_id)), list_sort(list(DISTINCT name))
+SELECT name_key, count(*) AS n_ids, list_sort(list(player_id)) AS player_ids,
+       list_sort(list(DISTINCT name)) AS names
 FROM k GROUP BY name_key HAVING count(*) >= 2
 """
 
 PLAYER_VIEW_ROWS = """
 WITH c AS (SELECT player, count(*) AS n, count(*) FILTER (WHERE win) AS w FROM match_features GROUP BY player)
-SELECT v.view_id, v.player_id, p.name, CASE WHEN p.name IS NULL THEN 'unknown_player' ELSE 'ok' END,
-       coalesce(c.n, 0), coalesce(c.w, 0)
+SELECT v.view_id, v.player_id, p.name, CASE WHEN p.name IS NULL THEN 'unknown_player' ELSE 'ok' END AS status,
+       coalesce(c.n, 0) AS n_rows, coalesce(c.w, 0) AS n_wins
 FROM player_views v LEFT JOIN player_store p USING (player_id) LEFT JOIN c ON c.player = p.name
 """
 
@@ -69,7 +71,7 @@ hits AS (
          row_number() OVER (PARTITION BY s.search_id ORDER BY p.name, p.player_id) AS rank
   FROM s JOIN player_store p ON contains(lower(p.name), s.q)
   WHERE s.q <> '')
-SELECT search_id, CAST(rank AS INTEGER), player_id, name FROM hits WHERE rank <= 20
+SELECT search_id, CAST(rank AS INTEGER) AS rank, player_id, name FROM hits WHERE rank <= 20
 """
 
 LOAD_MATCH_FEATURES = """
@@ -78,7 +80,7 @@ SELECT player, match_id, first_serve_pctg, second_serve_pctg, double_faults, win
        WHEN first_serve_pctg IS NULL OR double_faults IS NULL THEN 'null_feature'
        WHEN coalesce(first_serve_pctg < 0 OR first_serve_pctg > 100 OR isnan(first_serve_pctg), false)
          OR coalesce(second_serve_pctg < 0 OR second_serve_pctg > 100 OR isnan(second_serve_pctg), false)
-         OR double_faults < 0 THEN 'out_of_range' END
+         OR double_faults < 0 THEN 'out_of_range' END AS problem
 FROM match_features
 """
 
@@ -86,15 +88,16 @@ _TRAINING = """(SELECT * FROM match_features
   WHERE first_serve_pctg IS NOT NULL AND double_faults IS NOT NULL AND win IS NOT NULL)"""
 
 ELIGIBLE_PLAYERS = f"""
-SELECT player, count(*) AS n, count(*) FILTER (WHERE win) AS w, count(*) FILTER (WHERE NOT win) AS l,
+SELECT player, count(*) AS n_rows, count(*) FILTER (WHERE win) AS n_wins, count(*) FILTER (WHERE NOT win) AS n_losses,
        CASE WHEN count(*) <= 10 THEN 'too_few_matches'
             WHEN count(*) FILTER (WHERE win) < 2 OR count(*) FILTER (WHERE NOT win) < 2 THEN 'too_few_per_class'
-            ELSE 'ok' END
+            ELSE 'ok' END AS status
 FROM {_TRAINING} GROUP BY player
 """
 
 FEATURE_BOUNDS = f"""
-SELECT min(first_serve_pctg), max(first_serve_pctg), min(double_faults), max(double_faults), count(*)
+SELECT min(first_serve_pctg) AS min_first_serve_pctg, max(first_serve_pctg) AS max_first_serve_pctg,
+       min(double_faults) AS min_double_faults, max(double_faults) AS max_double_faults, count(*) AS n_rows
 FROM {_TRAINING}
 """
 
@@ -102,8 +105,9 @@ STANDARDIZE_FEATURES = f"""
 WITH s AS (SELECT avg(first_serve_pctg) AS m1, stddev_pop(first_serve_pctg) AS s1,
                   avg(double_faults) AS m2, stddev_pop(double_faults) AS s2 FROM {_TRAINING})
 SELECT player, match_id, first_serve_pctg, double_faults, win,
-       (first_serve_pctg - m1) / CASE WHEN s1 = 0 THEN 1 ELSE s1 END,
-       (double_faults - m2) / CASE WHEN s2 = 0 THEN 1 ELSE s2 END,
-       m1, CASE WHEN s1 = 0 THEN 1 ELSE s1 END, m2, CASE WHEN s2 = 0 THEN 1 ELSE s2 END
+       (first_serve_pctg - m1) / CASE WHEN s1 = 0 THEN 1 ELSE s1 END AS z_first_serve,
+       (double_faults - m2) / CASE WHEN s2 = 0 THEN 1 ELSE s2 END AS z_double_faults,
+       m1 AS mean_first_serve, CASE WHEN s1 = 0 THEN 1 ELSE s1 END AS scale_first_serve,
+       m2 AS mean_double_faults, CASE WHEN s2 = 0 THEN 1 ELSE s2 END AS scale_double_faults
 FROM {_TRAINING}, s
 """

@@ -58,7 +58,7 @@ def duck(base: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -66,11 +66,24 @@ def _norm(v):
     return v if v is None or isinstance(v, (int, str, bool)) else str(v)
 
 
+def _sort_key(r):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in r))
+
+
 def normalized(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(spark_rows, duck_rows):
     a, b = normalized(spark_rows), normalized(duck_rows)
     assert len(a) == len(b), (len(a), len(b))
-    assert a == b, (set(a) - set(b), set(b) - set(a))
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    assert not bad, bad[:3]
