@@ -32,13 +32,15 @@ FIRST_SERVE_PAD = 5.0
 GRID_PAD = 2.0
 
 
-def training_rows(spark: SparkSession, base: str) -> DataFrame:
-    return feat.training_rows(read_table(spark, base, "match_features"))
+def training_rows(spark: SparkSession, base: str, player: str | None = None) -> DataFrame:
+    """Usable feature rows; with ``player`` only that player's (exact name), empty means everyone."""
+    rows = feat.training_rows(read_table(spark, base, "match_features"))
+    return rows.where(F.col("player") == F.lit(player)) if player else rows
 
 
-def weighted_training(spark: SparkSession, base: str) -> DataFrame:
+def weighted_training(spark: SparkSession, base: str, player: str | None = None) -> DataFrame:
     """Training rows collapsed to distinct rows with weight ``w`` (checkpointed)."""
-    return reliable_checkpoint(md.weighted_rows(training_rows(spark, base)))
+    return reliable_checkpoint(md.weighted_rows(training_rows(spark, base, player)))
 
 
 def eligibility(weighted: DataFrame) -> DataFrame:
@@ -284,14 +286,16 @@ def fit_evaluation_models(split: DataFrame, st: dict) -> dict:
     }
 
 
-def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None,
+                         player: str | None = None) -> DataFrame:
     """Whole-field evaluation: split, four fits, test metrics; writes every table.
 
     Below ``out``: report, roc_curve, split_scatter, first_serve_curve,
-    double_fault_curve, probability_surface and decision_contours.
+    double_fault_curve, probability_surface and decision_contours.  With
+    ``player`` the same evaluation runs on that player's rows only.
     """
     out = out or scratch_path(spark, "evaluation")
-    weighted = weighted_training(spark, base)
+    weighted = weighted_training(spark, base, player)
     split = reliable_checkpoint(md.stratified_split(weighted, [], seed=SEED))
     b = _bounds_dict(weighted)
     models = fit_evaluation_models(split, standardization(weighted))

@@ -142,3 +142,12 @@ def test_feature_unpivot(spark):
                               "player1 string, player2 string")
     got = sorted(tuple(r) for r in features.player_match_features(m).collect())
     assert got == [("A", "x", 60.0, 80.0, 1, False), ("B", "x", 70.0, 90.0, 2, True)]
+
+
+def test_large_histories_are_split_into_parts(spark):
+    rows = [("A", f"2024010{i % 9 + 1}-M-Cup-R1-A-B{i}", 60.0, 80.0, 1, True) for i in range(50)]
+    f = spark.createDataFrame(rows, "player string, match_id string, first_serve_pctg double, "
+                                    "second_serve_pctg double, double_faults bigint, win boolean")
+    h = history.player_histories(f, max_entries=10)
+    assert h.count() >= 5 and h.agg(F.max("n_matches")).first()[0] < 50
+    assert history.explode_player_histories(h).count() == 50
