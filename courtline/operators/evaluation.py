@@ -153,9 +153,9 @@ def _join_one(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def even_steps(spark, n: int, lo: float, hi: float, name: str) -> DataFrame:
     """``n`` evenly spaced values from ``lo`` to ``hi``, ends included, with their step."""
-    span = (hi - lo) / (n - 1) if n > 1 else 0.0
-    return spark.range(n).select(F.col("id").cast("int").alias("step"),
-                                 (F.lit(lo) + F.col("id") * F.lit(span)).alias(name))
+    step = F.col("id").cast("double")
+    value = F.lit(lo) + step * F.lit(hi - lo) / F.lit(float(n - 1)) if n > 1 else F.lit(lo)
+    return spark.range(n).select(F.col("id").cast("int").alias("step"), value.alias(name))
 
 
 def curve(spark, n: int, lo: float, hi: float, name: str, intercept: float, coef: float) -> DataFrame:
@@ -167,10 +167,10 @@ def curve(spark, n: int, lo: float, hi: float, name: str, intercept: float, coef
 def surface(spark, n: int, lo1: float, hi1: float, lo2: float, hi2: float,
             intercept: float, c1: float, c2: float) -> DataFrame:
     """Probabilities on an ``n`` x ``n`` grid, generated from one range (no join)."""
-    s1 = (hi1 - lo1) / (n - 1)
-    s2 = (hi2 - lo2) / (n - 1)
     g = spark.range(n * n).select((F.col("id") / n).cast("int").alias("i"), (F.col("id") % n).cast("int").alias("j"))
-    g = g.withColumns({"x1": F.lit(lo1) + F.col("i") * F.lit(s1), "x2": F.lit(lo2) + F.col("j") * F.lit(s2)})
+    d = F.lit(float(n - 1))
+    g = g.withColumns({"x1": F.lit(lo1) + F.col("i").cast("double") * F.lit(hi1 - lo1) / d,
+                       "x2": F.lit(lo2) + F.col("j").cast("double") * F.lit(hi2 - lo2) / d})
     return g.withColumn("probability", sigmoid(F.lit(intercept) + F.lit(c1) * F.col("x1") + F.lit(c2) * F.col("x2")))
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
@@ -40,14 +39,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    The plan is persisted while the checkpoint is written, so it is computed
-    once rather than once for the job and again for the checkpoint files.
+    This cuts the lineage like a reliable checkpoint: later stages, and any
+    task retried after an executor is lost, read the written files instead
+    of recomputing the plan.  Writing through the DataFrame writer keeps the
+    plan adaptive (partition coalescing, skew handling) and computes it once.
     """
-    checkpoint_dir(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
