@@ -20,7 +20,8 @@ def start(spark: SparkSession, source: str, docs: DataFrame, sink: str, checkpoi
           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start scoring the request files in ``source`` into the Parquet folder ``sink``."""
     requests = (spark.readStream.schema(SCORE_REQUESTS)
-                .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+                .option("maxFilesPerTrigger", files_per_batch)
+                .option("recursiveFileLookup", "true").parquet(source))
     scored = scoring.score_requests(requests, scoring.import_model_docs(docs))
     writer = (scored.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
