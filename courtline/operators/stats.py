@@ -140,3 +140,24 @@ def ace_and_volley_rates(clean: DataFrame, summary: DataFrame) -> DataFrame:
             .agg(F.sum("served").alias("served"), F.sum("aces").alias("aces"),
                  F.sum("snv").alias("snv"), F.sum("double_faults").alias("double_faults"))
             .withColumn("ace_rate", F.col("aces") / F.col("served")))
+
+
+def serve_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per player: share of points won behind the first serve and behind the second.
+
+    A point counts for the server (side ``1`` or ``2``) of a usable match.
+    First-serve points are those whose first serve went in; second-serve
+    points those with a first fault (double faults included, as lost).  The
+    server won when ``point_winner`` equals ``server``.
+    """
+    ff = F.col("first_fault")
+    won = F.coalesce(F.col("point_winner") == F.col("server"), F.lit(False))
+    per = _served_by_player(clean, summary, [], [
+        F.count(F.lit(1)).alias("served"), F.count_if(~ff).alias("first_in"),
+        F.count_if(~ff & won).alias("first_won"), F.count_if(ff).alias("second_played"),
+        F.count_if(ff & won).alias("second_won")])
+    agg = per.groupBy("player").agg(*[F.sum(c).alias(c) for c in
+                                      ("served", "first_in", "first_won", "second_played", "second_won")])
+    return agg.select("player", "served", "first_in", "first_won", "second_played", "second_won",
+                      F.try_divide(F.col("first_won").cast("double"), F.col("first_in")).alias("first_won_pct"),
+                      F.try_divide(F.col("second_won").cast("double"), F.col("second_played")).alias("second_won_pct"))

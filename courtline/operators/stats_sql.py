@@ -70,7 +70,8 @@ sp AS (
          coalesce(substr(replace(c.second_serve, '+', ''), 2, 1) IN ('n','w','d','x','!','e'), false) AS sf,
          substr(c.first_serve, 2, 1) = '*' AS fa, substr(c.second_serve, 2, 1) = '*' AS sa,
          coalesce(substr(c.first_serve, 2, 1) IN ('+','-','=','^'), false) AS fv,
-         coalesce(substr(c.second_serve, 2, 1) IN ('+','-','=','^'), false) AS sv
+         coalesce(substr(c.second_serve, 2, 1) IN ('+','-','=','^'), false) AS sv,
+         coalesce(c.point_winner = c.server, false) AS won
   FROM c JOIN ms ON c.match_id = ms.match_id
   WHERE c.server IN ('1', '2'))"""
 
@@ -88,3 +89,14 @@ SELECT player, count(*) AS served,
        count(*) FILTER (WHERE coalesce(fa, false) OR (ff AND coalesce(sa, false))) / count(*) AS ace_rate
 FROM sp GROUP BY player
 """
+
+SERVE_POINTS_WON = _SERVED + """
+SELECT player, count(*) AS served,
+       count(*) FILTER (WHERE NOT ff) AS first_in,
+       count(*) FILTER (WHERE NOT ff AND won) AS first_won,
+       count(*) FILTER (WHERE ff) AS second_played,
+       count(*) FILTER (WHERE ff AND won) AS second_won,
+       CAST(count(*) FILTER (WHERE NOT ff AND won) AS DOUBLE) / nullif(count(*) FILTER (WHERE NOT ff), 0) AS first_won_pct,
+       CAST(count(*) FILTER (WHERE ff AND won) AS DOUBLE) / nullif(count(*) FILTER (WHERE ff), 0) AS second_won_pct
+FROM sp GROUP BY player
+"""

@@ -119,3 +119,8 @@ def serve_direction_mix(spark: SparkSession, base: str) -> DataFrame:
 def ace_and_volley_rates(spark: SparkSession, base: str) -> DataFrame:
     clean = load_clean_points(spark, base)
     return stats.ace_and_volley_rates(clean, matches.match_summary(clean))
+
+
+def serve_points_won(spark: SparkSession, base: str) -> DataFrame:
+    clean = load_clean_points(spark, base)
+    return stats.serve_points_won(clean, matches.match_summary(clean))

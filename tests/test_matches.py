@@ -91,3 +91,12 @@ def test_late_points(spark):
     late = point_rows(ONE_MATCH_ID, ONE_MATCH[8:], "b.csv", dt.datetime(2024, 4, 9, 9))
     got = points.late_points(points.clean_points(points_df(spark, first + late))).collect()
     assert [(r["late_points"], r["lag_days"]) for r in got] == [(2, 91)]
+
+
+def test_serve_points_won_on_one_match(spark):
+    from courtline.operators import stats
+    clean = points.clean_points(points_df(spark, point_rows(ONE_MATCH_ID, ONE_MATCH)))
+    got = {r["player"]: tuple(r)[1:6] for r in stats.serve_points_won(clean, matches.match_summary(clean)).collect()}
+    # side 1 serves points 1-7: first serves in on 1, 4, 6, 7 (all won); second serves on 2, 3, 5 (5 won)
+    # side 2 serves points 8-10, all first serves in, won 8 and 9
+    assert got == {"Ann Lee": (7, 4, 4, 3, 1), "Bo Kim": (3, 3, 2, 0, 0)}
