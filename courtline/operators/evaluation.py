@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.functions.frames import join_one_row
 from courtline.operators.modeling import sigmoid
 from courtline.operators.ranking import DEFAULT_BUCKETS, prefix_before
 from courtline.session import reliable_checkpoint
@@ -126,7 +127,7 @@ def roc_curve(scored: DataFrame, by: list[str], weight: str, drop_intermediate:
     d = reliable_checkpoint(d)
     tot = d.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("K"))
     nxt = d.select(*by, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
-    d = d.join(nxt, [*by, "idx"], "left").join(tot, by) if by else _join_one(d.join(nxt, "idx", "left"), tot)
+    d = d.join(nxt, [*by, "idx"], "left").join(tot, by) if by else join_one_row(d.join(nxt, "idx", "left"), tot)
     interior = (F.col("idx") > 0) & (F.col("idx") < F.col("K") - 1)
     fp_only = (F.col("pos") == 0) & (F.col("next_pos") == 0)
     tp_only = (F.col("neg") == 0) & (F.col("next_neg") == 0)
@@ -146,11 +147,6 @@ def _rate(k: Column, n: Column) -> Column:
     return F.when(n > 0, k.cast("double") / n).otherwise(F.lit(float("nan")))
 
 
-def _join_one(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    k = "__one"
-    return df.withColumn(k, F.lit(1)).join(F.broadcast(one_row.withColumn(k, F.lit(1))), k).drop(k)
-
-
 def even_steps(spark, n: int, lo: float, hi: float, name: str) -> DataFrame:
     """``n`` evenly spaced values from ``lo`` to ``hi``, ends included, with their step."""
     step = F.col("id").cast("double")

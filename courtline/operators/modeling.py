@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.functions.frames import join_one_row
 from courtline.operators.ranking import hash_bucket, prefix_before
 from courtline.session import reliable_checkpoint
 
@@ -67,17 +68,11 @@ def class_quotas(weighted: DataFrame, by: list[str], label: str = "win", train_f
     tot = per.groupBy(*by).agg(
         F.floor(F.sum("n_c") * num / den).alias("seats"), F.sum("base").alias("given"),
         F.max_by(F.col(label), F.struct(F.col("rem"), (~F.col(label).cast("boolean")).alias("neg"))).alias("extra_to"))
-    j = per.join(tot, by) if by else _attach_one(per, tot)
+    j = per.join(tot, by) if by else join_one_row(per, tot)
     extra = F.when(F.col(label) == F.col("extra_to"), F.col("seats") - F.col("given")).otherwise(F.lit(0))
     return j.select(*by, label, "n_c", (F.col("base") + extra).cast("bigint").alias("quota"))
 
 
-def _attach_one(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    cols = [c for c in one_row.columns if c not in df.columns]
-    k = "__one"
-    return df.withColumn(k, F.lit(1)).join(F.broadcast(one_row.select(F.lit(1).alias(k), *cols)), k).drop(k)
-
-
 def stratified_split(weighted: DataFrame, by: list[str], seed: int = 42, train_frac: float = 0.8,
                      label: str = "win") -> DataFrame:
     """Weighted rows with ``train_w`` and ``test_w``: exact per-class train quotas.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import match_ids, notation
+from courtline.functions.frames import join_one_row
 from courtline.operators.ranking import prefix_before
 from courtline.schemas import POINT_FIELDS
 
@@ -142,13 +143,7 @@ def count_matches(raw: DataFrame, clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
     )
     pts = clean.agg(F.count(F.lit(1)).alias("n_points"))
-    return _one_row_join(log, pts)
-
-
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join two single-row aggregates side by side on a constant key."""
-    k = "__one"
-    return a.withColumn(k, F.lit(1)).join(F.broadcast(b.withColumn(k, F.lit(1))), k).drop(k)
+    return join_one_row(log, pts)
 
 
 def redelivered_points(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.frames import join_one_row
 from courtline.operators import evaluation as ev
 from courtline.operators import features as feat
 from courtline.operators import modeling as md
@@ -321,7 +322,7 @@ def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None,
                                           F.struct(F.lit("test").alias("split"), F.col("test_w").alias("n")))))
     write_parquet(sides.where(F.col("n") > 0).groupBy("split", "label", "first_serve_pctg", "double_faults")
                   .agg(F.sum("n").cast("bigint").alias("n")), f"{out}/split_scatter")
-    head = ev._join_one(ev._join_one(
+    head = join_one_row(join_one_row(
         split.agg(F.sum("w").cast("bigint").alias("n_rows"), F.sum("train_w").cast("bigint").alias("n_train"),
                   F.sum("test_w").cast("bigint").alias("n_test")), counts),
         ev.roc_auc(scored, [], "test_w").select("auc"))
