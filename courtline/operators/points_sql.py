@@ -52,6 +52,24 @@ SELECT match_id, pt, point_winner, first_serve, second_serve,
 FROM ({CLEAN_POINTS})
 """
 
+# Shot letters of the rally notation, as in points.SHOT_LETTERS.
+_SHOT = "fbrsvzuylmhijkopqt"
+
+RALLY_SHOTS = f"""
+WITH r AS (
+  SELECT match_id, pt,
+         regexp_extract_all(substr(coalesce(second_serve, first_serve), 2), '[{_SHOT}][^{_SHOT}]*') AS toks
+  FROM ({CLEAN_POINTS})),
+s AS (SELECT match_id, pt, unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS shot_no FROM r)
+SELECT match_id, pt, CAST(shot_no AS INTEGER) AS shot_no, substr(tok, 1, 1) AS shot,
+       nullif(regexp_extract(tok, '[123]'), '') AS direction,
+       nullif(regexp_extract(tok, '[7890]'), '') AS depth,
+       nullif(regexp_extract(tok, '[+\\-=^]'), '') AS modifier,
+       nullif(regexp_extract(tok, '[@#*]'), '') AS ending,
+       nullif(regexp_extract(tok, '[nwdx!e]'), '') AS error
+FROM s
+"""
+
 _MISS = ("CASE substr({c}, 2, 1) WHEN 'n' THEN 'net' WHEN 'w' THEN 'wide' WHEN 'd' THEN 'deep' "
          "WHEN 'x' THEN 'wide and deep' WHEN '!' THEN 'shank' WHEN 'e' THEN 'unknown' END")
 

@@ -81,3 +81,34 @@ a AS (
   FROM r)
 SELECT 'win_model_v3' AS doc_name, n, tn, fp, fn, tp, (tn + tp) / n AS accuracy, auc FROM c, a
 """
+
+# White space trimmed from typed numbers (Java white space, Unicode separators, U+001C-U+001F, U+0085).
+_WS = r"[\t\n\x0B\f\r \p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
+def _typed_number(col: str) -> str:
+    t = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return (f"CASE WHEN {t} IS NULL OR {t} = '' THEN 0.0 "
+            f"WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"OR regexp_full_match({t}, '[+-]?Infinity') THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+SCORE_WITH_EXPORTED_MODEL = f"""
+WITH docs AS ({IMPORT_MODEL_DOCS}),
+r AS (
+  SELECT q.request_id, q.doc_name, coalesce(d.is_fallback, true) AS is_fallback,
+         {_typed_number('q.first_serve_input')} AS first_serve,
+         {_typed_number('q.double_faults_input')} AS double_faults,
+         coalesce(d.intercept, 0.0) AS b0, coalesce(d.coef_first_serve, 0.02) AS b1,
+         coalesce(d.coef_double_faults, -0.15) AS b2
+  FROM score_requests q LEFT JOIN docs d ON q.doc_name = d.doc_name),
+z AS (SELECT *, b0 + b1 * first_serve + b2 * double_faults AS z FROM r),
+p AS (
+  SELECT request_id, doc_name, is_fallback, first_serve, double_faults,
+         CASE WHEN z >= 0 THEN 1 / (1 + exp(-z)) ELSE exp(z) / (1 + exp(z)) END AS probability
+  FROM z)
+SELECT *, CASE WHEN NOT isnan(probability) THEN
+         printf('%.1f%%', CAST(round(CAST(CAST(probability * 100 AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE))
+       END AS display
+FROM p
+"""
