@@ -16,18 +16,26 @@ from pyspark.sql import functions as F
 from courtline.session import reliable_checkpoint
 
 DEFAULT_BUCKETS = 256
+# Rows numbered by one task in dense_ids, at most (the bucket count grows past DEFAULT_BUCKETS).
+ROWS_PER_BUCKET = 1 << 20
 
 
-def dense_ids(df: DataFrame, key_cols: list[str], base: int, id_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def dense_ids(df: DataFrame, key_cols: list[str], base: int, id_col: str, buckets: int | None = None) -> DataFrame:
     """Give every row of ``df`` (distinct on ``key_cols``) an id ``base, base+1, ...``.
 
     Ids are deterministic for the same rows, dense and unique; the order of
     ids follows hash bucket, then key, not the key alone.  The rows to
     number are materialised once, so the bucket totals and the numbering
-    read the same data.
+    read the same data.  Without ``buckets``, the count of the materialised
+    rows sets it: at least ``DEFAULT_BUCKETS``, and enough that no bucket
+    expects more than ``ROWS_PER_BUCKET`` rows.  The offsets table has one
+    row per bucket, so it stays small enough to broadcast.
     """
-    b = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    d = reliable_checkpoint(df.withColumn("__b", b))
+    d = reliable_checkpoint(df.withColumn("__h", F.xxhash64(*[F.col(c) for c in key_cols])))
+    if buckets is None:
+        need = -(-d.count() // ROWS_PER_BUCKET)
+        buckets = max(DEFAULT_BUCKETS, 1 << max(0, need - 1).bit_length())
+    d = d.withColumn("__b", F.pmod(F.col("__h"), F.lit(buckets))).drop("__h")
     local = F.row_number().over(Window.partitionBy("__b").orderBy(*key_cols)) - 1
     d = d.withColumn("__local", local)
     totals = d.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))

@@ -112,6 +112,16 @@ def test_dense_ids_are_unique_and_dense(spark):
     assert sorted(ids) == list(range(1000, 6000))
 
 
+def test_dense_ids_bucket_count_grows_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 4)
+    df = spark.range(3000).select(F.concat(F.lit("n"), F.col("id").cast("string")).alias("name"))
+    out = ranking.dense_ids(df, ["name"], 7, "pid")
+    ids = [r["pid"] for r in out.collect()]
+    assert sorted(ids) == list(range(7, 3007))
+    again = {r["name"]: r["pid"] for r in ranking.dense_ids(df, ["name"], 7, "pid").collect()}
+    assert again == {r["name"]: r["pid"] for r in out.collect()}
+
+
 def test_prefix_before_matches_running_total(spark):
     rows = [(g, i, (i * 7) % 5 + 1) for g in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, k int, w int")
