@@ -107,13 +107,18 @@ def tournament_year_serve_stats(summary: DataFrame) -> DataFrame:
                  F.sum("double_faults").alias("double_faults")))
 
 
-def _served_by_player(clean: DataFrame, summary: DataFrame, keys: list[str], aggs: list) -> DataFrame:
-    """Reduce serve points per (match, server, keys), then attach the serving player."""
+def _served_by_player(clean: DataFrame, summary: DataFrame, keys: list[str], aggs: list,
+                      receiver: bool = False) -> DataFrame:
+    """Reduce serve points per (match, server, keys), then attach the serving player.
+
+    With ``receiver`` the attached player is the one receiving the serve.
+    """
     per_match = (serve_flags(clean).where(F.col("server").isin("1", "2"))
                  .groupBy("match_id", "server", *keys).agg(*aggs))
     players = summary.select("match_id", "player1", "player2")
+    first = F.col("server") == ("2" if receiver else "1")
     return (per_match.join(players, "match_id", "inner")
-            .withColumn("player", F.when(F.col("server") == "1", F.col("player1")).otherwise(F.col("player2")))
+            .withColumn("player", F.when(first, F.col("player1")).otherwise(F.col("player2")))
             .drop("player1", "player2"))
 
 
@@ -161,3 +166,27 @@ def serve_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
     return agg.select("player", "served", "first_in", "first_won", "second_played", "second_won",
                       F.try_divide(F.col("first_won").cast("double"), F.col("first_in")).alias("first_won_pct"),
                       F.try_divide(F.col("second_won").cast("double"), F.col("second_played")).alias("second_won_pct"))
+
+
+def return_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per player: points received and won against the first serve and the second.
+
+    A point counts for the receiver (the side that did not serve) of a usable
+    match.  Against the first serve are the points whose first serve went
+    in; against the second those with a first fault (double faults included,
+    as won).  The receiver won when ``point_winner`` is the receiving side.
+    """
+    ff = F.col("first_fault")
+    other = F.when(F.col("server") == "1", F.lit("2")).otherwise(F.lit("1"))
+    won = F.coalesce(F.col("point_winner") == other, F.lit(False))
+    names = ("received", "first_faced", "first_won", "second_faced", "second_won")
+    per = _served_by_player(clean, summary, [], [
+        F.count(F.lit(1)).alias("received"), F.count_if(~ff).alias("first_faced"),
+        F.count_if(~ff & won).alias("first_won"), F.count_if(ff).alias("second_faced"),
+        F.count_if(ff & won).alias("second_won")], receiver=True)
+    agg = per.groupBy("player").agg(*[F.sum(c).alias(c) for c in names])
+    won_all = F.col("first_won") + F.col("second_won")
+    return agg.select("player", *names,
+                      F.try_divide(won_all.cast("double"), F.col("received")).alias("won_pct"),
+                      F.try_divide(F.col("first_won").cast("double"), F.col("first_faced")).alias("first_won_pct"),
+                      F.try_divide(F.col("second_won").cast("double"), F.col("second_faced")).alias("second_won_pct"))

@@ -100,3 +100,23 @@ SELECT player, count(*) AS served,
        CAST(count(*) FILTER (WHERE ff AND won) AS DOUBLE) / nullif(count(*) FILTER (WHERE ff), 0) AS second_won_pct
 FROM sp GROUP BY player
 """
+
+RETURN_POINTS_WON = f"""
+WITH ms AS ({MATCH_SUMMARY}),
+c AS ({CLEAN_POINTS}),
+rp AS (
+  SELECT CASE WHEN c.server = '1' THEN ms.player2 ELSE ms.player1 END AS player,
+         c.second_serve IS NOT NULL AS ff,
+         coalesce(c.point_winner = CASE WHEN c.server = '1' THEN '2' ELSE '1' END, false) AS won
+  FROM c JOIN ms ON c.match_id = ms.match_id
+  WHERE c.server IN ('1', '2'))
+SELECT player, count(*) AS received,
+       count(*) FILTER (WHERE NOT ff) AS first_faced,
+       count(*) FILTER (WHERE NOT ff AND won) AS first_won,
+       count(*) FILTER (WHERE ff) AS second_faced,
+       count(*) FILTER (WHERE ff AND won) AS second_won,
+       CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS won_pct,
+       CAST(count(*) FILTER (WHERE NOT ff AND won) AS DOUBLE) / nullif(count(*) FILTER (WHERE NOT ff), 0) AS first_won_pct,
+       CAST(count(*) FILTER (WHERE ff AND won) AS DOUBLE) / nullif(count(*) FILTER (WHERE ff), 0) AS second_won_pct
+FROM rp GROUP BY player
+"""

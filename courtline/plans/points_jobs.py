@@ -124,3 +124,8 @@ def ace_and_volley_rates(spark: SparkSession, base: str) -> DataFrame:
 def serve_points_won(spark: SparkSession, base: str) -> DataFrame:
     clean = load_clean_points(spark, base)
     return stats.serve_points_won(clean, matches.match_summary(clean))
+
+
+def return_points_won(spark: SparkSession, base: str) -> DataFrame:
+    clean = load_clean_points(spark, base)
+    return stats.return_points_won(clean, matches.match_summary(clean))
