@@ -2,8 +2,10 @@
 
 Iterative jobs cut lineage with reliable checkpoints and whole jobs write
 their snapshots below the folder the cluster names in
-``spark.checkpoint.dir``.  Only when that setting is absent (a local run)
-is a private temporary folder created and registered.
+``spark.checkpoint.dir``.  Only when that setting is absent and the
+session runs in local mode is a private temporary folder created and
+registered; a cluster session without the setting is an error, since a
+folder on one machine is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {_CONF_KEY} to a folder shared by the cluster (none is set for {sc.master})")
     local = tempfile.mkdtemp(prefix="courtline-ckpt-")
     sc.setCheckpointDir(local)
     spark.conf.set(_CONF_KEY, local)
