@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from courtline.operators.points_sql import MATCH_SUMMARY
+
 VALIDATE_MATCHES = """
 WITH k AS (SELECT player1_id, player2_id, tournament_id FROM match_store GROUP BY ALL HAVING count(*) > 1),
 m AS (
@@ -111,3 +113,46 @@ SELECT player, match_id, first_serve_pctg, double_faults, win,
        m2 AS mean_double_faults, CASE WHEN s2 = 0 THEN 1 ELSE s2 END AS scale_double_faults
 FROM {_TRAINING}, s
 """
+
+# Loaded winners (greatest match_id per ordered name pair and tournament-year)
+# with the stored ids their names resolve to; each replaces every stored row
+# of its id key, or stands alone when there is none.
+_MERGED_SIDES = f"""
+WITH ms AS ({MATCH_SUMMARY}),
+pl AS (SELECT name, min(player_id) AS pid FROM player_store GROUP BY name),
+tn AS (SELECT name, year, min(tournament_id) AS tid FROM tournament_store GROUP BY name, year),
+lw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player1, player2, tournament, year
+                                                   ORDER BY match_id DESC) AS rn FROM ms) WHERE rn = 1),
+lk AS (SELECT lw.*, a.pid AS p1, b.pid AS p2, t.tid AS t FROM lw
+       LEFT JOIN pl a ON a.name = lw.player1 LEFT JOIN pl b ON b.name = lw.player2
+       LEFT JOIN tn t ON t.name = lw.tournament AND t.year = lw.year),
+loaded AS (SELECT lk.* FROM lk LEFT JOIN match_store s
+           ON s.player1_id = lk.p1 AND s.player2_id = lk.p2 AND s.tournament_id = lk.t),
+kept AS (SELECT s.* FROM match_store s
+         WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.p1 = s.player1_id AND lk.p2 = s.player2_id
+                                              AND lk.t = s.tournament_id)),
+names AS (SELECT player_id, name FROM player_store)"""
+
+EXPORT_PLAYER_MATCH_FEATURES = _MERGED_SIDES + """
+SELECT player1 AS player, match_id, p1_first_serve_pctg AS first_serve_pctg,
+       p1_second_serve_pctg AS second_serve_pctg, CAST(p1_double_faults AS BIGINT) AS double_faults,
+       winner = player1 AS win FROM loaded
+UNION ALL
+SELECT player2, match_id, p2_first_serve_pctg, p2_second_serve_pctg, CAST(p2_double_faults AS BIGINT),
+       NOT (winner = player1) FROM loaded
+UNION ALL
+SELECT n.name, k.match_id, k.p1_first_serve_pctg, k.p1_second_serve_pctg, CAST(k.p1_double_faults AS BIGINT),
+       k.winner_id = k.player1_id FROM kept k LEFT JOIN names n ON n.player_id = k.player1_id
+UNION ALL
+SELECT n.name, k.match_id, k.p2_first_serve_pctg, k.p2_second_serve_pctg, CAST(k.p2_double_faults AS BIGINT),
+       NOT (k.winner_id = k.player1_id) FROM kept k LEFT JOIN names n ON n.player_id = k.player2_id
+"""
+
+OVERWRITTEN_MATCHES = _MERGED_SIDES + """
+SELECT 'loaded' AS origin, match_id, replaced_by FROM (
+  SELECT match_id, max(match_id) OVER (PARTITION BY player1, player2, tournament, year) AS replaced_by FROM ms)
+WHERE match_id <> replaced_by
+UNION ALL
+SELECT 'stored', s.match_id, lk.match_id FROM match_store s
+JOIN lk ON s.player1_id = lk.p1 AND s.player2_id = lk.p2 AND s.tournament_id = lk.t
+"""
