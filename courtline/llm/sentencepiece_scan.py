@@ -28,7 +28,7 @@ import sentencepiece
 
 MARK = "▁"
 _WORD = re.compile(r" +[^ ]+| +")
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 100_000
 
 # A piece at a cut, by its first and its end position.
 Span = tuple[int, int]

@@ -14,6 +14,8 @@ from courtline.llm.sentencepiece_scan import MARK, chunk_rows, encoder, settle
 from courtline.session import reliable_checkpoint
 
 CHUNK_CHARS = 1 << 16
+# Texts that a task encodes and hands on at a time; a batch of Arrow may hold thousands.
+TEXTS_AT_ONCE = 100
 
 
 def read_model(path: str) -> bytes:
@@ -28,8 +30,11 @@ def encode_column(model: bytes) -> Callable[[Column], Column]:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = encoder(model)
         for texts in batches:
-            ids = pieces.encode(list(texts))
-            yield pd.DataFrame({"ids": ids, "lossless": [a == (b or "") for a, b in zip(pieces.decode(ids), texts)]})
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                some = [t or "" for t in texts[at:at + TEXTS_AT_ONCE]]
+                ids = pieces.encode(some)
+                yield pd.DataFrame({"ids": [np.array(x, dtype=np.int32) for x in ids],
+                                    "lossless": [a == b for a, b in zip(pieces.decode(ids), some)]})
 
     return run
 
