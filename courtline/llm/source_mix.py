@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.words import word_count
+from courtline.session import reliable_checkpoint
 
 # One expected copy, as a whole number, so that running sums are exact and agree between runs.
 COPY = 1 << 24
@@ -67,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
              .withColumn("__hash", F.xxhash64("doc_id", F.lit(seed)))
              .withColumn("__part", F.pmod("__hash", F.lit(parts)).cast("int")))
     cell = ["__source", "__class", "__part"]
-    cells = sized.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.sum("__size").alias("words"))
+    cells = reliable_checkpoint(sized.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.sum("__size").alias("words")))
     sources = (cells.groupBy("__source").agg(F.sum("words").alias("source_size"))
                .withColumn("source", F.when(F.col("__source") != "", F.expr("substring(__source, 2)"))))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
