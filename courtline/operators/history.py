@@ -1,10 +1,7 @@
 """Nested player histories: player -> map of match id -> measures and match data.
 
-Histories are nested per player and match year, so one row holds at most a
-season of one player's matches; a player with a very long career becomes
-several rows instead of one unbounded value.  A (player, year) with more
-than ``max_entries`` matches is further split by a hash of the match id
-into parts of at most about that size.
+Histories are nested per player and match month, so one row holds at most a
+month of one player's matches, however long the career.
 """
 
 from __future__ import annotations
@@ -15,8 +12,8 @@ from pyspark.sql import functions as F
 from courtline.functions.match_ids import parse_match_id
 
 
-def player_histories(features: DataFrame, max_entries: int = 10_000) -> DataFrame:
-    """One row per (player, year, part): ``matches`` maps match id to measures and match data."""
+def player_histories(features: DataFrame) -> DataFrame:
+    """One row per (player, year, month): ``matches`` maps match id to measures and match data."""
     per = (features.groupBy("player", "match_id")
            .agg(F.max(F.struct("first_serve_pctg", "second_serve_pctg", "double_faults", "win")).alias("m")))
     p = parse_match_id(F.col("match_id"))
@@ -25,13 +22,9 @@ def player_histories(features: DataFrame, max_entries: int = 10_000) -> DataFram
         F.struct("m.first_serve_pctg", "m.second_serve_pctg", "m.double_faults", "m.win",
                  F.struct(p["year"].alias("year"), p["tournament"].alias("tournament"),
                           p["round"].alias("round")).alias("match_data")).alias("value"))
-    rows = per.select("player", "match_id", p["year"].alias("year"), entry.alias("e"))
-    sizes = rows.groupBy(F.col("player").alias("__p"), F.col("year").alias("__y")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(max_entries)).cast("int").alias("__parts"))
-    same = (F.col("player") == F.col("__p")) & F.col("year").eqNullSafe(F.col("__y"))
-    rows = (rows.join(sizes, same)
-            .withColumn("part", F.pmod(F.xxhash64("match_id"), F.col("__parts")).cast("int")))
-    return (rows.groupBy("player", "year", "part")
+    rows = per.select("player", "match_id", p["year"].alias("year"),
+                      F.month(p["match_date"]).alias("month"), entry.alias("e"))
+    return (rows.groupBy("player", "year", "month")
             .agg(F.map_from_entries(F.array_sort(F.collect_list("e"))).alias("matches"))
             .withColumn("n_matches", F.size("matches").cast("bigint")))
 

@@ -175,67 +175,15 @@ def _update(pdf: pd.DataFrame, d: int, tol: float) -> pd.DataFrame:
     return out
 
 
-def newton_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_iter: int = 100,
-               tol: float = 1e-16) -> tuple[np.ndarray, int]:
-    """Damped Newton minimiser of ``sum(w * logloss) + 0.5 * |coef|^2`` for one group.
-
-    ``x`` has the intercept column first; it is not penalised.
-    """
-    k = x.shape[1]
-    pen = np.ones(k)
-    pen[0] = 0.0
-
-    def obj_of(b):
-        z = x @ b
-        return float(np.sum(w * (np.logaddexp(0.0, z) - y * z)) + 0.5 * np.sum(pen * b * b))
-
-    beta = np.zeros(k)
-    obj = obj_of(beta)
-    it = 0
-    for it in range(1, max_iter + 1):
-        z = x @ beta
-        p = np.exp(-np.logaddexp(0.0, -z))
-        g = x.T @ (w * (p - y)) + pen * beta
-        h = (x * (w * p * (1.0 - p))[:, None]).T @ x + np.diag(pen)
-        try:
-            step = -np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            step = -np.linalg.lstsq(h, g, rcond=None)[0]
-        if float(-g @ step) <= tol * max(1.0, abs(obj)):
-            break
-        t = 1.0
-        while t > 1e-12:
-            cand = beta + t * step
-            c_obj = obj_of(cand)
-            if c_obj <= obj + 1e-13 * abs(obj):
-                beta, obj = cand, c_obj
-                break
-            t /= 2.0
-        else:
-            break
-    return beta, it
-
-
-def _fit_groups(pdf: pd.DataFrame, groups: list[str], d: int, max_iter: int, tol: float) -> pd.DataFrame:
-    key = pdf[groups].iloc[0].tolist()
-    x = np.column_stack([np.ones(len(pdf))] + [pdf[f"__x{i}"].to_numpy(float) for i in range(d)])
-    beta, it = newton_fit(x, pdf["__y"].to_numpy(float), pdf["__w"].to_numpy(float), max_iter, tol)
-    row = dict(zip(groups, key))
-    row.update(intercept=float(beta[0]), coef=[float(b) for b in beta[1:]],
-               n_rows=float(pdf["__w"].sum()), iterations=int(it))
-    return pd.DataFrame([row])
-
-
 def fit_logistic(rows: DataFrame, by: list[str], features: list[str], label: str, weight: str | None = None,
-                 max_iter: int = 100, tol: float = 1e-16, local_limit: int = 500_000) -> DataFrame:
+                 max_iter: int = 100, tol: float = 1e-16) -> DataFrame:
     """Fit one penalised logistic model per group of ``by``.
 
     Minimises ``sum(w * logloss) + 0.5 * |coef|^2`` (intercept free) for
     each group.  Rows are first collapsed to distinct (group, features,
     label) with summed weights, so the work depends on distinct values, not
-    on the row count.  Groups with at most ``local_limit`` distinct rows are
-    solved in one grouped pandas call each; larger groups run the same
-    Newton steps as distributed aggregations.  Returns ``by`` columns,
+    on the row count.  All groups take their Newton steps together, each
+    step one aggregation.  Returns ``by`` columns,
     ``intercept``, ``coef`` (in ``features`` order), ``n_rows`` (total
     weight) and ``iterations``.
     """
@@ -248,25 +196,13 @@ def fit_logistic(rows: DataFrame, by: list[str], features: list[str], label: str
                         F.col(label).cast("double").alias("__y"), w.cast("double").alias("__w"))
             .where(F.col("__w") > 0)
             .groupBy(*groups, *xs, "__y").agg(F.sum("__w").alias("__w")))
-    data = reliable_checkpoint(data)
-    sizes = data.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
-    big = sizes.where(F.col("__n") > local_limit).select(*groups)
-    small_data = data.join(big, groups, "left_anti")
-    schema = T.StructType(
-        [f for f in data.schema.fields if f.name in groups]
-        + [T.StructField("intercept", T.DoubleType()), T.StructField("coef", T.ArrayType(T.DoubleType())),
-           T.StructField("n_rows", T.DoubleType()), T.StructField("iterations", T.IntegerType())])
-    local = small_data.groupBy(*groups).applyInPandas(
-        lambda pdf: _fit_groups(pdf, groups, d, max_iter, tol), schema)
-    res = local
-    if big.limit(1).count() > 0:
-        res = res.unionByName(_fit_distributed(data.join(big, groups, "left_semi"), groups, d, max_iter, tol))
+    res = _newton_steps(reliable_checkpoint(data), groups, d, max_iter, tol)
     res = res.withColumn("n_rows", F.col("n_rows").cast("bigint"))
     return res if by else res.drop(GROUP)
 
 
-def _fit_distributed(data: DataFrame, groups: list[str], d: int, max_iter: int, tol: float) -> DataFrame:
-    """Newton steps as grouped aggregations, for groups too large for one task."""
+def _newton_steps(data: DataFrame, groups: list[str], d: int, max_iter: int, tol: float) -> DataFrame:
+    """Newton steps as grouped aggregations, until every group is done."""
     k = d + 1
     state = data.groupBy(*groups).agg(F.sum("__w").alias("n_rows")).select(
         *groups, "n_rows",

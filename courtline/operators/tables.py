@@ -54,11 +54,12 @@ class MatchMerge:
 
 
 def resolve_match_keys(summary: DataFrame, players: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Loaded matches with player and tournament ids; a repeated name takes its smallest id."""
+    """Loaded matches with player and tournament ids; a repeated name (and year) takes its smallest id."""
     by_name = players.groupBy("name").agg(F.min("player_id").alias("pid"))
     p1 = by_name.select(F.col("name").alias("player1"), F.col("pid").alias("player1_id"))
     p2 = by_name.select(F.col("name").alias("player2"), F.col("pid").alias("player2_id"))
-    t = tournaments.select(F.col("name").alias("tournament"), "year", "tournament_id")
+    t = (tournaments.groupBy(F.col("name").alias("tournament"), "year")
+         .agg(F.min("tournament_id").alias("tournament_id")))
     r = summary.join(p1, "player1").join(p2, "player2").join(t, ["tournament", "year"])
     p1_won = F.col("winner") == F.col("player1")
     return r.select(

@@ -93,12 +93,17 @@ def split_scatter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def standardization(weighted: DataFrame) -> dict:
-    """Two-pass population deviation (mean first, then squared deviations)."""
+    """Mean and population deviation of each feature; a feature with one value has scale 1.
+
+    The deviation takes two passes (mean first, then squared deviations).
+    """
     w = F.col("w").cast("double")
     means = weighted.agg(*[(F.sum(w * F.col(c)) / F.sum(w)).alias(c) for c in md.FEATURES]).first()
     dev = weighted.agg(*[(F.sum(w * (F.col(c) - F.lit(means[c])) ** 2) / F.sum(w)).alias(c)
                          for c in md.FEATURES]).first()
-    return {c: (means[c], dev[c] ** 0.5 if dev[c] > 0 else 1.0) for c in md.FEATURES}
+    ends = weighted.agg(*[f(c).alias(f"{n}_{c}") for c in md.FEATURES for n, f in (("min", F.min), ("max", F.max))]).first()
+    same = {c: ends[f"min_{c}"] == ends[f"max_{c}"] for c in md.FEATURES}
+    return {c: (float(ends[f"min_{c}"]), 1.0) if same[c] else (means[c], dev[c] ** 0.5) for c in md.FEATURES}
 
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:

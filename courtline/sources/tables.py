@@ -69,25 +69,29 @@ def read_points_csv(spark: SparkSession, path: str, source_file: str | None = No
     return raw.select(*cols, file_col.alias("source_file"), F.current_timestamp().alias("loaded_at"))
 
 
+# How feature files are written, so that every text comes back as it was: spaces, line breaks and words like None included.
+FEATURE_CSV = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def read_player_match_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a player-match feature file written by :func:`write_player_match_csv`."""
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+    raw = spark.read.options(**FEATURE_CSV, multiLine=True, inferSchema=False).csv(path)
     present = set(raw.columns)
     aliases = {"player": ["player", "Player"], "match_id": ["match_id", "Match"]}
     cols = []
     for f in schemas.PLAYER_MATCH.fields:
         src = next((a for a in aliases.get(f.name, [f.name]) if a in present), None)
-        if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(_text_to_type(F.col(f"`{src}`"), f.dataType).alias(f.name))
+        c = F.lit(None) if src is None else F.col(f"`{src}`")
+        text = src is None or isinstance(f.dataType, T.StringType)
+        cols.append((c.cast(f.dataType) if text else _text_to_type(c, f.dataType)).alias(f.name))
     return raw.select(*cols)
 
 
 def write_player_match_csv(df: DataFrame, path: str) -> None:
     """Write the feature file as CSV with a header row, replacing any earlier one."""
     (df.select([f.name for f in schemas.PLAYER_MATCH.fields])
-       .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+       .write.mode("overwrite").options(**FEATURE_CSV, quoteAll=True).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -1,7 +1,6 @@
 """Fits against a NumPy Newton solution; splits against their exact quotas."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from courtline.operators import modeling as md
@@ -36,11 +35,10 @@ def sample_rows(n=60, seed=1, player="A"):
     return out
 
 
-@pytest.mark.parametrize("local_limit", [500_000, 1])
-def test_fit_matches_brute_force_with_repeated_rows(spark, local_limit):
+def test_fit_matches_brute_force_with_repeated_rows(spark):
     rows = sample_rows() + sample_rows()[:7]
     df = rows_df(spark, rows)
-    got = md.fit_logistic(df, [], md.FEATURES, "win", local_limit=local_limit).first()
+    got = md.fit_logistic(df, [], md.FEATURES, "win").first()
     y = np.array([r[4] for r in rows], float)
     b = brute_force([[r[2] for r in rows], [r[3] for r in rows]], y)
     assert got["n_rows"] == len(rows)

@@ -154,10 +154,21 @@ def test_feature_unpivot(spark):
     assert got == [("A", "x", 60.0, 80.0, 1, False), ("B", "x", 70.0, 90.0, 2, True)]
 
 
-def test_large_histories_are_split_into_parts(spark):
-    rows = [("A", f"2024010{i % 9 + 1}-M-Cup-R1-A-B{i}", 60.0, 80.0, 1, True) for i in range(50)]
+def test_histories_have_one_row_per_month(spark):
+    rows = [("Ann", f"2024{m:02d}{d:02d}-M-Open-F-Ann-Bo", 60.0, 50.0, 1, True) for m in (1, 2) for d in range(1, 26)]
     f = spark.createDataFrame(rows, "player string, match_id string, first_serve_pctg double, "
                                     "second_serve_pctg double, double_faults bigint, win boolean")
-    h = history.player_histories(f, max_entries=10)
-    assert h.count() >= 5 and h.agg(F.max("n_matches")).first()[0] < 50
+    h = history.player_histories(f)
+    assert sorted((r.year, r.month, r.n_matches) for r in h.collect()) == [(2024, 1, 25), (2024, 2, 25)]
     assert history.explode_player_histories(h).count() == 50
+
+
+def test_a_tournament_stored_twice_gives_one_match(spark):
+    summary = spark.createDataFrame(
+        [("m1", "Ann", "Bo", "Ann", "Open", 2024, "F", 60.0, 61.0, 50.0, 51.0, 1, 2)],
+        "match_id string, player1 string, player2 string, winner string, tournament string, year int, round string, "
+        "p1_first_serve_pctg double, p2_first_serve_pctg double, p1_second_serve_pctg double, "
+        "p2_second_serve_pctg double, p1_double_faults long, p2_double_faults long")
+    players = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "player_id long, name string")
+    tournaments = spark.createDataFrame([(9, "Open", 2024), (4, "Open", 2024)], "tournament_id long, name string, year int")
+    assert [r.tournament_id for r in tables.resolve_match_keys(summary, players, tournaments).collect()] == [4]
