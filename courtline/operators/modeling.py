@@ -196,9 +196,44 @@ def fit_logistic(rows: DataFrame, by: list[str], features: list[str], label: str
                         F.col(label).cast("double").alias("__y"), w.cast("double").alias("__w"))
             .where(F.col("__w") > 0)
             .groupBy(*groups, *xs, "__y").agg(F.sum("__w").alias("__w")))
-    res = _newton_steps(reliable_checkpoint(data), groups, d, max_iter, tol)
+    data = reliable_checkpoint(data)
+    res = _newton_steps(data, groups, d, max_iter, tol) if by else _whole_field_steps(data, d, max_iter, tol)
     res = res.withColumn("n_rows", F.col("n_rows").cast("bigint"))
-    return res if by else res.drop(GROUP)
+    return res
+
+
+def _step_sums(x: list[Column]) -> list[Column]:
+    """Loss, gradient and Hessian sums over rows with score ``__z`` and probability ``__p``."""
+    k = len(x)
+    r = F.col("__w") * (F.col("__p") - F.col("__y"))
+    v = F.col("__w") * F.col("__p") * (F.lit(1.0) - F.col("__p"))
+    return [F.sum(F.col("__w") * (_log1pexp(F.col("__z")) - F.col("__y") * F.col("__z"))).alias("__loss"),
+            *[F.sum(r * x[i]).alias(f"__g{i}") for i in range(k)],
+            *[F.sum(v * x[i] * x[m]).alias(f"__h{i}_{m}") for i in range(k) for m in range(i, k)]]
+
+
+def _whole_field_steps(data: DataFrame, d: int, max_iter: int, tol: float) -> DataFrame:
+    """Newton steps for one model over all rows; each step brings back a single row of sums."""
+    k = d + 1
+    x = [F.lit(1.0)] + [F.col(f"__x{i}") for i in range(d)]
+    zero = [0.0] * k
+    schema = "intercept double, coef array<double>, n_rows double, iterations int"
+    n_rows = data.agg(F.sum("__w")).first()[0]
+    if n_rows is None:
+        return data.sparkSession.createDataFrame([], schema)
+    state = pd.DataFrame([{"beta": zero, "acc_beta": zero, "acc_obj": np.nan, "step": zero, "scale": 1.0,
+                           "done": False, "iters": 0}])
+    while not state["done"][0] and state["iters"][0] < max_iter:
+        beta = state["beta"][0]
+        scored = data.withColumn("__z", sum((F.lit(float(b)) * c for b, c in zip(beta, x)), F.lit(0.0)))
+        s = scored.withColumn("__p", _sigmoid(F.col("__z"))).agg(*_step_sums(x)).first()
+        pen = [0.0, *beta[1:]]
+        state["obj"] = s["__loss"] + 0.5 * sum(b * b for b in pen)
+        state["g"] = [[s[f"__g{i}"] + pen[i] for i in range(k)]]
+        state["h"] = [[s[f"__h{min(i, m)}_{max(i, m)}"] + float(i == m > 0) for i in range(k) for m in range(k)]]
+        state = _update(state, d, tol)
+    best = [float(b) for b in state["acc_beta"][0]]
+    return data.sparkSession.createDataFrame([(best[0], best[1:], float(n_rows), int(state["iters"][0]))], schema)
 
 
 def _newton_steps(data: DataFrame, groups: list[str], d: int, max_iter: int, tol: float) -> DataFrame:
@@ -217,11 +252,7 @@ def _newton_steps(data: DataFrame, groups: list[str], d: int, max_iter: int, tol
         j = data.join(active.select(*groups, "beta"), groups)
         z = sum((F.col("beta")[i] * x[i] for i in range(k)), F.lit(0.0))
         j = j.withColumn("__z", z).withColumn("__p", _sigmoid(F.col("__z")))
-        r = F.col("__w") * (F.col("__p") - F.col("__y"))
-        v = F.col("__w") * F.col("__p") * (F.lit(1.0) - F.col("__p"))
-        aggs = [F.sum(F.col("__w") * (_log1pexp(F.col("__z")) - F.col("__y") * F.col("__z"))).alias("__loss")]
-        aggs += [F.sum(r * x[i]).alias(f"__g{i}") for i in range(k)]
-        aggs += [F.sum(v * x[i] * x[m]).alias(f"__h{i}_{m}") for i in range(k) for m in range(i, k)]
+        aggs = _step_sums(x)
         s = j.groupBy(*groups).agg(*aggs)
         pen = [F.lit(0.0)] + [F.col("beta")[i] for i in range(1, k)]
         stats = active.join(s, groups).select(
