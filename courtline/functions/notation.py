@@ -14,33 +14,10 @@ from pyspark.sql import functions as F
 
 # Charting code dictionaries: one character -> label, per family.
 SERVE_DIRECTION = {"4": "W", "5": "B", "6": "T", "u": "Underhand"}
-RETURN_DEPTH = {"7": "inside service line", "8": "behind service line", "9": "deep", "0": "unknown"}
-SHOT_TYPE = {
-    "f": "forehand", "b": "backhand",
-    "r": "forehand slice", "s": "backhand slice",
-    "v": "forehand volley", "z": "backhand volley",
-    "u": "forehand drop shot", "y": "backhand drop shot",
-    "l": "forehand lob", "m": "backhand lob",
-    "h": "forehand half-volley", "i": "backhand half-volley",
-    "j": "forehand swinging volley", "k": "backhand swinging volley",
-    "o": "overhead", "p": "backhand overhead smash",
-    "t": "trick shot", "q": "unknown shot",
-}
-SHOT_DIRECTION = {"1": "deuce side", "2": "down middle", "3": "ad side"}
 POINT_ENDING = {"@": "unforced error", "#": "forced error", "*": "winner"}
 ERROR_TYPE = {"n": "net", "w": "wide", "d": "deep", "x": "wide and deep", "!": "shank", "e": "unknown"}
 MODIFIER = {"+": "approach shot", "-": "net", "=": "baseline", "^": "drop volley"}
 
-CODE_FAMILIES = {
-    "serve_direction": SERVE_DIRECTION,
-    "return_depth": RETURN_DEPTH,
-    "shot_type": SHOT_TYPE,
-    "shot_direction": SHOT_DIRECTION,
-    "point_ending": POINT_ENDING,
-    "error_type": ERROR_TYPE,
-    "modifier": MODIFIER,
-}
-
 # Outcome of the second serve character: point endings, errors and modifiers.
 SERVE_OUTCOME = {**POINT_ENDING, **ERROR_TYPE, **MODIFIER}
 

@@ -9,7 +9,7 @@ per match rather than once per point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import match_ids
@@ -38,8 +38,8 @@ def rounded_percentage(k, n):
     return F.bround(F.try_divide(k.cast("double"), n.cast("double")) * F.lit(100.0), 1)
 
 
-def match_stats(clean: DataFrame) -> DataFrame:
-    """Per match id: point count, last point winner and per-side serve counts."""
+def match_stats(clean: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """Per match id: point count, last point winner, per-side serve counts and the aggregates in ``more``."""
     pts = serve_flags(clean)
     stats = []
     for side in ("1", "2"):
@@ -55,6 +55,7 @@ def match_stats(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_points"),
         F.max_by(F.col("point_winner"), last_point_key()).alias("last_winner"),
         *stats,
+        *[agg.alias(name) for name, agg in (more or {}).items()],
     )
 
 
@@ -67,14 +68,17 @@ def _side_measures(side: str):
     ]
 
 
-def assess_matches(clean: DataFrame) -> DataFrame:
+def assess_matches(clean: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """Every distinct match id with its parsed fields, statistics and reason.
 
+    ``more`` names further aggregates over the match's points and their serve
+    flags, taken in the same pass.
+
     ``reason`` is null for a usable match, else the first of
     ``bad_match_id``/``bad_date``, ``no_winner``, ``no_service_points`` and
     ``same_players``.
     """
-    s = match_stats(clean).withColumn("p", match_ids.parse_match_id(F.col("match_id")))
+    s = match_stats(clean, more).withColumn("p", match_ids.parse_match_id(F.col("match_id")))
     lw = F.col("last_winner")
     has2 = F.coalesce(F.contains(lw, F.lit("2")), F.lit(False))
     has1 = F.coalesce(F.contains(lw, F.lit("1")), F.lit(False))
@@ -88,7 +92,7 @@ def assess_matches(clean: DataFrame) -> DataFrame:
         "match_id", reason.alias("reason"), "n_points",
         "p.match_date", "p.year", "p.tournament", "p.round", "p.player1", "p.player2",
         winner.alias("winner"), loser.alias("loser"),
-        *_side_measures("1"), *_side_measures("2"),
+        *_side_measures("1"), *_side_measures("2"), *(more or {}),
     )
 
 

@@ -3,17 +3,17 @@
 Aggregations keyed by player, year or tournament run as partial (map-side)
 aggregations, so a player who appears in a large share of all matches is
 combined per task before the shuffle instead of landing whole in one task.
-Point-level statistics are first reduced to one row per match and serving
-side, then joined to the match rows: the join sees matches, not points.
+Point-level statistics are counted per match and serving side in the same
+aggregation that assesses the matches, so the point log is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.matches import player_entries
-from courtline.operators.points import serve_flags
+from courtline.functions.notation import NOT_FOUND, SERVE_DIRECTION
+from courtline.operators.matches import assess_matches, player_entries
 from courtline.operators.ranking import top_k
 
 
@@ -107,47 +107,45 @@ def tournament_year_serve_stats(summary: DataFrame) -> DataFrame:
                  F.sum("double_faults").alias("double_faults")))
 
 
-def _served_by_player(clean: DataFrame, summary: DataFrame, keys: list[str], aggs: list,
-                      receiver: bool = False) -> DataFrame:
-    """Reduce serve points per (match, server, keys), then attach the serving player.
+def _served_by_player(clean: DataFrame, counts: dict[str, Column], receiver: bool = False) -> DataFrame:
+    """Per player of a usable match, how many points served meet each condition of ``counts``.
 
-    With ``receiver`` the attached player is the one receiving the serve.
+    The counts are taken in the aggregation that assesses the matches, so
+    the points are read and grouped once.  With ``receiver`` the points are
+    those that the player received.
     """
-    per_match = (serve_flags(clean).where(F.col("server").isin("1", "2"))
-                 .groupBy("match_id", "server", *keys).agg(*aggs))
-    players = summary.select("match_id", "player1", "player2")
-    first = F.col("server") == ("2" if receiver else "1")
-    return (per_match.join(players, "match_id", "inner")
-            .withColumn("player", F.when(first, F.col("player1")).otherwise(F.col("player2")))
-            .drop("player1", "player2"))
+    both = {f"{name}_{side}": F.count_if((F.col("server") == side) & cond)
+            for side in ("1", "2") for name, cond in counts.items()}
+    usable = assess_matches(clean, both).where(F.col("reason").isNull())
+    sides = [F.struct(F.col(f"player{me}").alias("player"), *[F.col(f"{name}_{side}").alias(name) for name in counts])
+             for side, me in (("1", "2" if receiver else "1"), ("2", "1" if receiver else "2"))]
+    return (usable.select(F.inline(F.array(*sides)))
+            .groupBy("player").agg(*[F.sum(name).alias(name) for name in counts]))
 
 
-def serve_direction_mix(clean: DataFrame, summary: DataFrame) -> DataFrame:
+def serve_direction_mix(clean: DataFrame) -> DataFrame:
     """Per player, how first serves spread over wide, body, T and other directions."""
-    per = _served_by_player(clean, summary, ["first_direction"], [F.count(F.lit(1)).alias("n")])
-    by_dir = per.groupBy("player", "first_direction").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("player")
-    return by_dir.select("player", "first_direction", "n",
-                         (F.col("n") / F.sum("n").over(w)).alias("share"))
+    labels = [*SERVE_DIRECTION.values(), NOT_FOUND]
+    per = _served_by_player(clean, {label: F.col("first_direction") == label for label in labels})
+    total = sum((F.col(f"`{label}`") for label in labels), F.lit(0))
+    spread = F.array(*[F.struct(F.lit(label).alias("first_direction"), F.col(f"`{label}`").alias("n"))
+                       for label in labels])
+    return (per.select("player", total.alias("total"), F.inline(spread)).where(F.col("n") > 0)
+            .select("player", "first_direction", "n", (F.col("n") / F.col("total")).alias("share")))
 
 
-def ace_and_volley_rates(clean: DataFrame, summary: DataFrame) -> DataFrame:
+def ace_and_volley_rates(clean: DataFrame) -> DataFrame:
     """Per player: points served, aces, serve-and-volley points, double faults, ace rate."""
     ff = F.col("first_fault")
     aces = (F.coalesce(F.col("first_ace"), F.lit(False))
             | (ff & F.coalesce(F.col("second_ace"), F.lit(False))))
     snv = (F.col("first_snv") & ~ff) | (ff & F.col("second_snv"))
-    dbl = ff & F.col("second_fault")
-    per = _served_by_player(clean, summary, [], [
-        F.count(F.lit(1)).alias("served"), F.count_if(aces).alias("aces"),
-        F.count_if(snv).alias("snv"), F.count_if(dbl).alias("double_faults")])
-    return (per.groupBy("player")
-            .agg(F.sum("served").alias("served"), F.sum("aces").alias("aces"),
-                 F.sum("snv").alias("snv"), F.sum("double_faults").alias("double_faults"))
+    return (_served_by_player(clean, {"served": F.lit(True), "aces": aces, "snv": snv,
+                                      "double_faults": ff & F.col("second_fault")})
             .withColumn("ace_rate", F.col("aces") / F.col("served")))
 
 
-def serve_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
+def serve_points_won(clean: DataFrame) -> DataFrame:
     """Per player: share of points won behind the first serve and behind the second.
 
     A point counts for the server (side ``1`` or ``2``) of a usable match.
@@ -157,18 +155,14 @@ def serve_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
     """
     ff = F.col("first_fault")
     won = F.coalesce(F.col("point_winner") == F.col("server"), F.lit(False))
-    per = _served_by_player(clean, summary, [], [
-        F.count(F.lit(1)).alias("served"), F.count_if(~ff).alias("first_in"),
-        F.count_if(~ff & won).alias("first_won"), F.count_if(ff).alias("second_played"),
-        F.count_if(ff & won).alias("second_won")])
-    agg = per.groupBy("player").agg(*[F.sum(c).alias(c) for c in
-                                      ("served", "first_in", "first_won", "second_played", "second_won")])
+    agg = _served_by_player(clean, {
+        "served": F.lit(True), "first_in": ~ff, "first_won": ~ff & won, "second_played": ff, "second_won": ff & won})
     return agg.select("player", "served", "first_in", "first_won", "second_played", "second_won",
                       F.try_divide(F.col("first_won").cast("double"), F.col("first_in")).alias("first_won_pct"),
                       F.try_divide(F.col("second_won").cast("double"), F.col("second_played")).alias("second_won_pct"))
 
 
-def return_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
+def return_points_won(clean: DataFrame) -> DataFrame:
     """Per player: points received and won against the first serve and the second.
 
     A point counts for the receiver (the side that did not serve) of a usable
@@ -179,14 +173,11 @@ def return_points_won(clean: DataFrame, summary: DataFrame) -> DataFrame:
     ff = F.col("first_fault")
     other = F.when(F.col("server") == "1", F.lit("2")).otherwise(F.lit("1"))
     won = F.coalesce(F.col("point_winner") == other, F.lit(False))
-    names = ("received", "first_faced", "first_won", "second_faced", "second_won")
-    per = _served_by_player(clean, summary, [], [
-        F.count(F.lit(1)).alias("received"), F.count_if(~ff).alias("first_faced"),
-        F.count_if(~ff & won).alias("first_won"), F.count_if(ff).alias("second_faced"),
-        F.count_if(ff & won).alias("second_won")], receiver=True)
-    agg = per.groupBy("player").agg(*[F.sum(c).alias(c) for c in names])
+    agg = _served_by_player(clean, {
+        "received": F.lit(True), "first_faced": ~ff, "first_won": ~ff & won, "second_faced": ff,
+        "second_won": ff & won}, receiver=True)
     won_all = F.col("first_won") + F.col("second_won")
-    return agg.select("player", *names,
+    return agg.select("player", "received", "first_faced", "first_won", "second_faced", "second_won",
                       F.try_divide(won_all.cast("double"), F.col("received")).alias("won_pct"),
                       F.try_divide(F.col("first_won").cast("double"), F.col("first_faced")).alias("first_won_pct"),
                       F.try_divide(F.col("second_won").cast("double"), F.col("second_faced")).alias("second_won_pct"))

@@ -22,7 +22,7 @@ MATCH_COLUMNS = [
 MATCH_KEY = ["player1_id", "player2_id", "tournament_id"]
 
 
-def _next_id(df: DataFrame, col: str) -> int:
+def first_free_id(df: DataFrame, col: str) -> int:
     top = df.agg(F.max(col)).first()[0]
     return 1 if top is None else int(top) + 1
 
@@ -31,7 +31,7 @@ def upsert_players(store: DataFrame, summary: DataFrame) -> DataFrame:
     """Stored players plus one new row per distinct unstored name of an accepted match."""
     names = summary.select(F.explode(F.array("player1", "player2")).alias("name")).distinct()
     new = names.join(store.select("name"), "name", "left_anti")
-    new = dense_ids(new, ["name"], _next_id(store, "player_id"), "player_id")
+    new = dense_ids(new, ["name"], first_free_id(store, "player_id"), "player_id")
     return (store.select("player_id", "name", F.lit(False).alias("is_new"))
             .unionByName(new.select("player_id", "name", F.lit(True).alias("is_new"))))
 
@@ -40,7 +40,7 @@ def upsert_tournaments(store: DataFrame, summary: DataFrame) -> DataFrame:
     """Stored tournaments plus one new row per unstored (name, year) of an accepted match."""
     pairs = summary.select(F.col("tournament").alias("name"), "year").distinct()
     new = pairs.join(store.select("name", "year"), ["name", "year"], "left_anti")
-    new = dense_ids(new, ["name", "year"], _next_id(store, "tournament_id"), "tournament_id")
+    new = dense_ids(new, ["name", "year"], first_free_id(store, "tournament_id"), "tournament_id")
     return (store.select("tournament_id", "name", "year", F.lit(False).alias("is_new"))
             .unionByName(new.select("tournament_id", "name", "year", F.lit(True).alias("is_new"))))
 
@@ -83,12 +83,14 @@ def attach_names(matches: DataFrame, players: DataFrame, tournaments: DataFrame)
             .select(*MATCH_COLUMNS, "player1", "player2", "tournament", "year"))
 
 
-def upsert_matches(store: DataFrame, players: DataFrame, tournaments: DataFrame, summary: DataFrame) -> MatchMerge:
+def upsert_matches(store: DataFrame, players: DataFrame, tournaments: DataFrame, summary: DataFrame,
+                   next_id: int | None = None) -> MatchMerge:
     """Merge loaded matches; per ordered player pair and tournament-year the last write wins.
 
     Among loaded rows of one key the greatest ``match_id`` wins (a partial
     ``max`` over a struct led by ``match_id``, no sort).  The winner replaces
-    every stored row of its key, keeping the stored id, or takes a new id.
+    every stored row of its key, keeping the stored id, or takes a new id,
+    counted from ``next_id`` (by default after the largest stored one).
     """
     loaded = resolve_match_keys(summary, players, tournaments)
     value_cols = [c for c in MATCH_COLUMNS if c not in ("id", *MATCH_KEY)]
@@ -100,7 +102,7 @@ def upsert_matches(store: DataFrame, players: DataFrame, tournaments: DataFrame,
                 .join(best, MATCH_KEY, "inner"))
     kept = stored.join(best.select(*MATCH_KEY), MATCH_KEY, "left_anti")
     fresh = best.join(stored.select(*MATCH_KEY), MATCH_KEY, "left_anti")
-    fresh = dense_ids(fresh, MATCH_KEY, _next_id(store, "id"), "id")
+    fresh = dense_ids(fresh, MATCH_KEY, first_free_id(store, "id") if next_id is None else next_id, "id")
     merged = (kept.select(*MATCH_COLUMNS)
               .unionByName(replaced.select(*MATCH_COLUMNS))
               .unionByName(fresh.select(*MATCH_COLUMNS)))
@@ -214,6 +216,35 @@ def duplicate_player_names(players: DataFrame) -> DataFrame:
             .where(F.col("n_ids") >= 2))
 
 
+def merged_player_ids(players: DataFrame) -> DataFrame:
+    """Ids of players that another player replaces (``player_id, stays``): of equal names the smallest id stays."""
+    keyed = players.select("player_id", name_key(F.col("name")).alias("name_key"))
+    stays = keyed.groupBy("name_key").agg(F.min("player_id").alias("stays"))
+    return keyed.join(stays, "name_key").where(F.col("player_id") != F.col("stays")).select("player_id", "stays")
+
+
+def one_row_per_key(matches: DataFrame) -> DataFrame:
+    """One match per ordered player pair and tournament, with ``n_stored``, the rows it stands for.
+
+    It has their smallest id and the other values of the row with the
+    greatest ``match_id``, or of these the greatest id.
+    """
+    values = [c for c in MATCH_COLUMNS if c not in ("id", "match_id", *MATCH_KEY)]
+    latest = F.max(F.struct("match_id", "id", *values)).alias("latest")
+    return (matches.groupBy(*MATCH_KEY)
+            .agg(F.min("id").alias("first_id"), latest, F.count(F.lit(1)).alias("n_stored"))
+            .select(*MATCH_KEY, "first_id", "n_stored", "latest.*")
+            .select(*[F.col("first_id" if c == "id" else c).alias(c) for c in MATCH_COLUMNS], "n_stored"))
+
+
+def replace_players(matches: DataFrame, merged: DataFrame) -> DataFrame:
+    """Matches with merged players' ids replaced, and rows that then share a key made one."""
+    for role in ("player1_id", "player2_id", "winner_id", "loser_id"):
+        matches = (matches.join(merged.select(F.col("player_id").alias(role), "stays"), role, "left")
+                   .withColumn(role, F.coalesce("stays", role)).drop("stays"))
+    return one_row_per_key(matches).select(*MATCH_COLUMNS)
+
+
 def player_view_rows(views: DataFrame, players: DataFrame, features: DataFrame) -> DataFrame:
     """Each page view resolved to the stored name, with that name's feature-row counts."""
     counts = features.groupBy(F.col("player").alias("name")).agg(

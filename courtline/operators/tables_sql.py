@@ -156,3 +156,24 @@ UNION ALL
 SELECT 'stored', s.match_id, lk.match_id FROM match_store s
 JOIN lk ON s.player1_id = lk.p1 AND s.player2_id = lk.p2 AND s.tournament_id = lk.t
 """
+
+MERGE_DUPLICATE_PLAYERS = f"""
+WITH k AS (
+  SELECT player_id, min(player_id) OVER (PARTITION BY
+         lower(regexp_replace(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'))) AS stays
+  FROM joined_player_store),
+m AS (
+  SELECT s.* REPLACE (coalesce(a.stays, s.player1_id) AS player1_id, coalesce(b.stays, s.player2_id) AS player2_id,
+                      coalesce(w.stays, s.winner_id) AS winner_id, coalesce(l.stays, s.loser_id) AS loser_id)
+  FROM joined_match_store s
+  LEFT JOIN k a ON a.player_id = s.player1_id LEFT JOIN k b ON b.player_id = s.player2_id
+  LEFT JOIN k w ON w.player_id = s.winner_id LEFT JOIN k l ON l.player_id = s.loser_id),
+r AS (
+  SELECT *, min(id) OVER key AS first_id, row_number() OVER (
+    PARTITION BY player1_id, player2_id, tournament_id ORDER BY match_id DESC, id DESC) AS place
+  FROM m WINDOW key AS (PARTITION BY player1_id, player2_id, tournament_id))
+SELECT first_id AS id, match_id, player1_id, player2_id, winner_id, loser_id, tournament_id, round,
+       p1_first_serve_pctg, p2_first_serve_pctg, p1_second_serve_pctg, p2_second_serve_pctg,
+       p1_double_faults, p2_double_faults
+FROM r WHERE place = 1
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import matches, points, stats
+from courtline.operators import matches, points, scores, stats
 from courtline.session import scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
@@ -112,20 +112,24 @@ def tournament_year_serve_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def serve_direction_mix(spark: SparkSession, base: str) -> DataFrame:
-    clean = load_clean_points(spark, base)
-    return stats.serve_direction_mix(clean, matches.match_summary(clean))
+    return stats.serve_direction_mix(load_clean_points(spark, base))
 
 
 def ace_and_volley_rates(spark: SparkSession, base: str) -> DataFrame:
-    clean = load_clean_points(spark, base)
-    return stats.ace_and_volley_rates(clean, matches.match_summary(clean))
+    return stats.ace_and_volley_rates(load_clean_points(spark, base))
 
 
 def serve_points_won(spark: SparkSession, base: str) -> DataFrame:
-    clean = load_clean_points(spark, base)
-    return stats.serve_points_won(clean, matches.match_summary(clean))
+    return stats.serve_points_won(load_clean_points(spark, base))
 
 
 def return_points_won(spark: SparkSession, base: str) -> DataFrame:
-    clean = load_clean_points(spark, base)
-    return stats.return_points_won(clean, matches.match_summary(clean))
+    return stats.return_points_won(load_clean_points(spark, base))
+
+
+def break_points_saved(spark: SparkSession, base: str) -> DataFrame:
+    return scores.break_points_saved(read_table(spark, base, "scored_points"))
+
+
+def check_match_endings(spark: SparkSession, base: str) -> DataFrame:
+    return scores.check_match_endings(read_table(spark, base, "scored_points"))

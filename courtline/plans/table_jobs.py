@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtline.operators import features, history, matches, points, search, tables
 from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import (
-    read_player_match_csv, read_points, read_table, write_parquet, write_player_match_csv,
+    parse_points_csv, read_player_match_csv, read_table, write_parquet, write_player_match_csv,
 )
 
 STORE_TABLES = ("player_store", "tournament_store", "match_store")
@@ -29,14 +29,14 @@ def _accepted_and_rejected(spark: SparkSession, raw: DataFrame, out: str) -> tup
     return summary, rejects
 
 
-def load_matches(spark: SparkSession, points_path: str, players: DataFrame, tournaments: DataFrame,
+def load_matches(spark: SparkSession, raw: DataFrame, players: DataFrame, tournaments: DataFrame,
                  stored_matches: DataFrame, out: str) -> DataFrame:
-    """Whole load into new snapshots below ``out``; returns the merged match table.
+    """Whole load of raw points into new snapshots below ``out``; returns the merged match table.
 
     Writes ``rejects``, ``players``, ``tournaments`` and ``matches`` (the last
     partitioned by year).  The stored inputs are only read.
     """
-    summary, rejects = _accepted_and_rejected(spark, read_points(spark, points_path), out)
+    summary, rejects = _accepted_and_rejected(spark, raw, out)
     write_parquet(rejects, f"{out}/rejects")
     write_parquet(tables.upsert_players(players, summary).drop("is_new"), f"{out}/players")
     write_parquet(tables.upsert_tournaments(tournaments, summary).drop("is_new"), f"{out}/tournaments")
@@ -55,7 +55,15 @@ def build_match_tables(spark: SparkSession, base: str, out: str | None = None) -
     """Load the point log of ``base`` into snapshots of its stored tables."""
     out = out or scratch_path(spark, "match-tables")
     players, tournaments, stored = _stores(spark, base)
-    return load_matches(spark, f"{base.rstrip('/')}/points.parquet", players, tournaments, stored, out)
+    return load_matches(spark, read_table(spark, base, "points"), players, tournaments, stored, out)
+
+
+def load_points_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load the delivered CSV files of ``base`` into snapshots of its stored tables."""
+    out = out or scratch_path(spark, "csv-load")
+    write_parquet(parse_points_csv(read_table(spark, base, "points_csv")), f"{out}/points")
+    players, tournaments, stored = _stores(spark, base)
+    return load_matches(spark, spark.read.parquet(f"{out}/points"), players, tournaments, stored, out)
 
 
 def export_player_match_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -121,6 +129,39 @@ def duplicate_player_names(spark: SparkSession, base: str) -> DataFrame:
     return tables.duplicate_player_names(read_table(spark, base, "player_store"))
 
 
+def merge_duplicate_players(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge players whose names differ in case and spacing only; writes players, merged ids and matches."""
+    out = out or scratch_path(spark, "player-merge")
+    players = read_table(spark, base, "joined_player_store")
+    write_parquet(tables.merged_player_ids(players), f"{out}/merged_ids")
+    merged = spark.read.parquet(f"{out}/merged_ids")
+    write_parquet(players.join(merged, "player_id", "left_anti"), f"{out}/players")
+    write_parquet(tables.replace_players(read_table(spark, base, "joined_match_store"), merged), f"{out}/matches")
+    return spark.read.parquet(f"{out}/matches")
+
+
+def match_store_duplicate_keys(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load the point log into stored matches that repeat keys; afterwards each key has one row.
+
+    Writes the merged matches, and every stored row that went with the id of
+    the row that stays.
+    """
+    out = out or scratch_path(spark, "key-merge")
+    summary = _summary(spark, base)
+    stored = read_table(spark, base, "joined_match_store")
+    players = reliable_checkpoint(
+        tables.upsert_players(read_table(spark, base, "joined_player_store"), summary).drop("is_new"))
+    tournaments = reliable_checkpoint(
+        tables.upsert_tournaments(read_table(spark, base, "tournament_store"), summary).drop("is_new"))
+    single = reliable_checkpoint(tables.one_row_per_key(stored))
+    write_parquet(stored.join(single.select(*tables.MATCH_KEY, F.col("id").alias("stays")), tables.MATCH_KEY)
+                  .where("id != stays").select(*tables.MATCH_COLUMNS, "stays"), f"{out}/dropped")
+    merge = tables.upsert_matches(single, players, tournaments, summary, next_id=tables.first_free_id(stored, "id"))
+    counted = merge.merged.join(single.select("id", "n_stored"), "id", "left")
+    write_parquet(counted.withColumn("n_stored", F.coalesce("n_stored", F.lit(0)).cast("bigint")), f"{out}/matches")
+    return spark.read.parquet(f"{out}/matches")
+
+
 def player_view_rows(spark: SparkSession, base: str) -> DataFrame:
     return tables.player_view_rows(read_table(spark, base, "player_views"),
                                    read_table(spark, base, "player_store"),

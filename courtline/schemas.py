@@ -102,6 +102,17 @@ DELETE_REQUESTS = T.StructType([
     T.StructField("tournament_id", T.LongType()),
 ])
 
+# Points with the running score before each of them.
+SCORED_POINTS = T.StructType([T.StructField(n, T.StringType()) for n in (
+    "match_id", "pt", "set1", "set2", "gm1", "gm2", "pts", "game_no", "server", "point_winner")])
+
+# Delivered charting exports, one whole CSV file per row.
+POINTS_CSV = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 # A fitted or imported logistic model, one row per model.
 MODEL = T.StructType([
     T.StructField("intercept", T.DoubleType()),
@@ -120,4 +131,8 @@ TABLE_SCHEMAS = {
     "search_log": SEARCH_LOG,
     "player_views": PLAYER_VIEWS,
     "delete_requests": DELETE_REQUESTS,
+    "joined_player_store": PLAYERS,
+    "joined_match_store": MATCHES,
+    "scored_points": SCORED_POINTS,
+    "points_csv": POINTS_CSV,
 }

@@ -14,11 +14,14 @@ from pyspark.sql import types as T
 
 from courtline import schemas
 
-# Text a charting export uses for a missing value.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A"]
+# Text that stands for a missing value in a charting export.
+NULL_TOKENS = [
+    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NaN", "nan", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "NULL", "null", "None",
+]
 # Spellings of booleans in charting exports.
-TRUE_TOKENS = ["true", "True", "TRUE", "1", "1.0", "t", "T", "yes"]
-FALSE_TOKENS = ["false", "False", "FALSE", "0", "0.0", "f", "F", "no"]
+TRUE_TOKENS = ["True", "TRUE", "true", "1", "1.0"]
+FALSE_TOKENS = ["False", "FALSE", "false", "0", "0.0"]
 
 
 def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -32,31 +35,26 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return bind_schema(df, schemas.TABLE_SCHEMAS[name])
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw point log stored as Parquet, bound by column name."""
-    return bind_schema(spark.read.parquet(path), schemas.RAW_POINTS)
-
-
 def _text_to_type(c, data_type):
-    blank = c.isNull() | F.trim(c).isin(NULL_TOKENS)
+    """A field of a CSV file as a value; missing-value tokens are null and nothing is trimmed."""
+    value = F.when(~c.isin(NULL_TOKENS), c)
     if isinstance(data_type, T.BooleanType):
-        t = F.trim(c)
-        return (F.when(blank, F.lit(None).cast("boolean"))
-                .when(t.isin(TRUE_TOKENS), F.lit(True))
-                .when(t.isin(FALSE_TOKENS), F.lit(False)))
-    if isinstance(data_type, T.StringType):
-        return F.when(blank, F.lit(None).cast("string")).otherwise(c)
-    return F.when(blank, F.lit(None).cast(data_type)).otherwise(c.try_cast(data_type))
+        return F.when(value.isin(TRUE_TOKENS), F.lit(True)).when(value.isin(FALSE_TOKENS), F.lit(False))
+    return value if isinstance(data_type, T.StringType) else value.try_cast(data_type)
 
 
-def read_points_csv(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
+def read_points_csv(spark: SparkSession, path: str, source_file: str | None = None,
+                    line_breaks: bool = True) -> DataFrame:
     """Read a charting CSV export (header row) into the raw point schema.
 
     Columns bind by header name, never by position; missing-value tokens
     become null and booleans may be written ``True`` or ``1``.  Rows get
-    ``source_file`` (the file name unless given) and the load time.
+    ``source_file`` (the file name unless given) and the load time.  Where no
+    field holds a line break, ``line_breaks=False`` lets many tasks share a
+    large file.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=line_breaks,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     cols = []
     present = set(raw.columns)
     for header, name in schemas.POINT_CSV_HEADERS.items():
@@ -69,6 +67,38 @@ def read_points_csv(spark: SparkSession, path: str, source_file: str | None = No
     return raw.select(*cols, file_col.alias("source_file"), F.current_timestamp().alias("loaded_at"))
 
 
+# A record: everything up to a line feed that stands outside quotes.  A field: a comma (one is put before
+# the first field) and then quoted text, in which quotes are doubled, or text without commas.
+_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def _fields(record):
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def parse_points_csv(files: DataFrame) -> DataFrame:
+    """Raw points from a table of whole CSV files (``file_name, content, loaded_at``).
+
+    Each file's own header says where its columns are; other columns are
+    ignored, and a file that lacks one of the point columns gives no rows.
+    Lines end in LF or CRLF, and quoted fields may hold either.
+    """
+    records = F.transform(F.regexp_extract_all("content", F.lit(_RECORD), 0),
+                          lambda r: F.regexp_replace(r, r"\r\z", ""))
+    lines = (files.select("file_name", "loaded_at", F.filter(records, lambda r: r != "").alias("records"))
+             .withColumn("header", _fields(F.get("records", F.lit(0))))
+             .where(F.size(F.array_except(F.array(*map(F.lit, schemas.POINT_CSV_HEADERS)), "header")) == 0)
+             .select("file_name", "loaded_at", "header",
+                     F.explode(F.slice("records", F.lit(2), F.size("records"))).alias("record"))
+             .select("file_name", "loaded_at", "header", _fields(F.col("record")).alias("fields")))
+    cols = [_text_to_type(F.get("fields", F.array_position("header", F.lit(header)).cast("int") - 1),
+                          schemas.POINT_TYPES[name]).alias(name) for header, name in schemas.POINT_CSV_HEADERS.items()]
+    return lines.select(*cols, F.col("file_name").alias("source_file"), "loaded_at")
+
+
 # How feature files are written, so that every text comes back as it was: spaces, line breaks and words like None included.
 FEATURE_CSV = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False}

@@ -96,7 +96,7 @@ def test_late_points(spark):
 def test_serve_points_won_on_one_match(spark):
     from courtline.operators import stats
     clean = points.clean_points(points_df(spark, point_rows(ONE_MATCH_ID, ONE_MATCH)))
-    got = {r["player"]: tuple(r)[1:6] for r in stats.serve_points_won(clean, matches.match_summary(clean)).collect()}
+    got = {r["player"]: tuple(r)[1:6] for r in stats.serve_points_won(clean).collect()}
     # side 1 serves points 1-7: first serves in on 1, 4, 6, 7 (all won); second serves on 2, 3, 5 (5 won)
     # side 2 serves points 8-10, all first serves in, won 8 and 9
     assert got == {"Ann Lee": (7, 4, 4, 3, 1), "Bo Kim": (3, 3, 2, 0, 0)}
@@ -105,7 +105,6 @@ def test_serve_points_won_on_one_match(spark):
 def test_return_points_won_mirrors_serve_points(spark):
     from courtline.operators import stats
     clean = points.clean_points(points_df(spark, point_rows(ONE_MATCH_ID, ONE_MATCH)))
-    summary = matches.match_summary(clean)
-    got = {r["player"]: tuple(r)[1:6] for r in stats.return_points_won(clean, summary).collect()}
+    got = {r["player"]: tuple(r)[1:6] for r in stats.return_points_won(clean).collect()}
     # each player receives the other's serve points and wins those the server lost
     assert got == {"Ann Lee": (3, 3, 1, 0, 0), "Bo Kim": (7, 4, 0, 3, 2)}

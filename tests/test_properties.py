@@ -56,7 +56,7 @@ def test_point_and_scoring_jobs_run_without_python(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     clean = points.clean_points(read_table(spark, base, "points"))
     for df in (points.serve_features(clean), points.rally_shots(clean), points.decode_codes(clean),
-               stats.ace_and_volley_rates(clean, matches.match_summary(clean)),
+               stats.ace_and_volley_rates(clean),
                score_jobs.score_with_exported_model(spark, base)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan

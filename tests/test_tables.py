@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from courtline.operators import features, history, matches, points, ranking, tables
 from courtline.plans import table_jobs
+from courtline.schemas import MATCHES
+from courtline.sources.tables import read_table
 from helpers import ONE_MATCH, point_rows, points_df
 
 
@@ -64,7 +66,7 @@ def test_build_match_tables_rerun_on_own_output(spark, data_dir, tmp_path):
     first = table_jobs.build_match_tables(spark, base, str(tmp_path / "one"))
     players = spark.read.parquet(str(tmp_path / "one" / "players"))
     tournaments = spark.read.parquet(str(tmp_path / "one" / "tournaments"))
-    again = table_jobs.load_matches(spark, f"{base}/points.parquet", players, tournaments,
+    again = table_jobs.load_matches(spark, read_table(spark, base, "points"), players, tournaments,
                                     first.select(*tables.MATCH_COLUMNS), str(tmp_path / "two"))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     rejected = {r["match_id"] for r in spark.read.parquet(str(tmp_path / "one" / "rejects")).collect()}
@@ -136,7 +138,6 @@ def test_prefix_before_matches_running_total(spark):
 
 
 def test_histories_round_trip(spark, data_dir):
-    from courtline.sources.tables import read_table
     f = read_table(spark, f"{data_dir}/odd", "match_features")
     h = history.player_histories(f)
     flat = history.explode_player_histories(h)
@@ -172,3 +173,32 @@ def test_a_tournament_stored_twice_gives_one_match(spark):
     players = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "player_id long, name string")
     tournaments = spark.createDataFrame([(9, "Open", 2024), (4, "Open", 2024)], "tournament_id long, name string, year int")
     assert [r.tournament_id for r in tables.resolve_match_keys(summary, players, tournaments).collect()] == [4]
+
+
+def test_repeated_keys_load_into_one_row_each(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.01"
+    stored = read_table(spark, base, "joined_match_store")
+    got = table_jobs.match_store_duplicate_keys(spark, base, str(tmp_path / "one"))
+    rows = {(r["player1_id"], r["player2_id"], r["tournament_id"]): r for r in got.collect()}
+    assert len(rows) == got.count() == got.select("id").distinct().count()
+    by_key = {}
+    for r in stored.collect():
+        by_key.setdefault((r["player1_id"], r["player2_id"], r["tournament_id"]), []).append(r)
+    assert max(map(len, by_key.values())) > 1
+    old_ids = {r["id"] for rs in by_key.values() for r in rs}
+    for key, row in rows.items():
+        olds = by_key.get(key, [])
+        assert row["n_stored"] == len(olds)
+        assert row["id"] == min(r["id"] for r in olds) if olds else row["id"] not in old_ids
+    assert by_key.keys() <= rows.keys()
+    dropped = spark.read.parquet(str(tmp_path / "one" / "dropped")).collect()
+    assert len(dropped) == len(old_ids) - len(by_key)
+
+
+def test_one_row_per_key_takes_the_latest_match(spark):
+    values = ("QF", 50.0, 50.0, 60.0, 60.0, 1, 2)
+    rows = [(5, "b", 1, 2, 1, 2, 9, *values), (3, "a", 1, 2, 2, 1, 9, *values), (8, "b", 1, 2, 2, 1, 9, *values),
+            (4, "a", 2, 1, 1, 2, 9, *values)]
+    got = {r["id"]: r for r in tables.one_row_per_key(spark.createDataFrame(rows, MATCHES)).collect()}
+    assert set(got) == {3, 4}
+    assert (got[3]["match_id"], got[3]["winner_id"], got[3]["n_stored"]) == ("b", 2, 3)
