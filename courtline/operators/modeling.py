@@ -23,7 +23,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ FEATURES = ["first_serve_pctg", "double_faults"]
 ROW_COLS = ["player", "match_id", "first_serve_pctg", "double_faults", "win"]
 GROUP = "__g"
 EXPAND_CHUNK = 100_000
+HASH_RANGES = 1 << 14
 
 
 def weighted_rows(rows: DataFrame, cols: list[str] = ROW_COLS) -> DataFrame:
@@ -74,16 +75,19 @@ def class_quotas(weighted: DataFrame, by: list[str], label: str = "win", train_f
 
 
 def stratified_split(weighted: DataFrame, by: list[str], seed: int = 42, train_frac: float = 0.8,
-                     label: str = "win") -> DataFrame:
+                     label: str = "win", ranges: int = HASH_RANGES) -> DataFrame:
     """Weighted rows with ``train_w`` and ``test_w``: exact per-class train quotas.
 
     Membership depends only on the seed and the row values (a seeded 64-bit
-    hash ranks the rows of a class), never on row order or partitioning.
+    hash ranks the rows of a class), never on row order, partitioning or the
+    number of hash ``ranges``.
     """
     id_cols = [c for c in weighted.columns if c != "w"]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
     d = weighted.withColumn("__h", h)
     order = [F.col("__h")] + [F.col(c).asc_nulls_first() for c in id_cols]
+    if not by:
+        return _split_field(d, order, class_quotas(weighted, by, label, train_frac), label, ranges).drop("__h")
     ranked = prefix_before(d, [*by, label], order, hash_bucket(F.col("__h")), "w", "__before")
     q = class_quotas(weighted, by, label, train_frac)
     ranked = ranked.join(q.select(*by, label, "quota"), [*by, label])
@@ -93,6 +97,37 @@ def stratified_split(weighted: DataFrame, by: list[str], seed: int = 42, train_f
             .drop("__h", "__before", "quota"))
 
 
+def _split_field(d: DataFrame, order: list[Column], quotas: DataFrame, label: str, ranges: int) -> DataFrame:
+    """Split all rows as one group, ranking only the rows near the cut.
+
+    Rows are totalled per class and hash range.  Ranges before the one in
+    which the class reaches its quota train, those after it test, and the
+    rows of that range alone are put in order.  Only the quota and the cut
+    of the two classes come to the driver.
+    """
+    d = d.withColumn("__b", hash_bucket(F.col("__h"), ranges))
+    quota = {True: 0, False: 0} | {bool(r[label]): r["quota"] for r in quotas.collect()}
+
+    def per_class(values: dict) -> Column:
+        return F.when(F.col(label).cast("boolean"), F.lit(values[True])).otherwise(F.lit(values[False]))
+
+    along = Window.partitionBy(label).orderBy("__b")
+    reached = (d.groupBy(label, "__b").agg(F.sum("w").alias("n")).withColumn("upto", F.sum("n").over(along))
+               .withColumn("left", per_class(quota) - (F.col("upto") - F.col("n"))))
+    found = reached.where((F.col("left") >= 0) & (F.col("left") < F.col("n"))).collect()
+    # A class that trains whole has no cut; its cut lies beyond every range.
+    cut = {True: ranges, False: ranges} | {bool(r[label]): r["__b"] for r in found}
+    left = {True: 0, False: 0} | {bool(r[label]): r["left"] for r in found}
+    clear = (d.where(F.col("__b") != per_class(cut))
+             .withColumn("train_w", F.when(F.col("__b") < per_class(cut), F.col("w")).otherwise(F.lit(0))))
+    ranked = Window.partitionBy(label).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rest = per_class(left) - F.coalesce(F.sum("w").over(ranked), F.lit(0))
+    near = (d.where(F.col("__b") == per_class(cut))
+            .withColumn("train_w", F.least(F.greatest(rest, F.lit(0)), F.col("w"))))
+    return (clear.unionByName(near).drop("__b").withColumn("train_w", F.col("train_w").cast("bigint"))
+            .withColumn("test_w", (F.col("w") - F.col("train_w")).cast("bigint")))
+
+
 def split_rows(split: DataFrame) -> DataFrame:
     """One row per training row with ``split`` train or test."""
     cols = [c for c in split.columns if c not in ("w", "train_w", "test_w")]
@@ -105,7 +140,8 @@ def split_rows(split: DataFrame) -> DataFrame:
 # Grouped Newton solver
 
 
-def _log1pexp(z: Column) -> Column:
+def log1pexp(z: Column) -> Column:
+    """``ln(1 + exp(z))`` without overflow."""
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
 
 
@@ -207,7 +243,7 @@ def _step_sums(x: list[Column]) -> list[Column]:
     k = len(x)
     r = F.col("__w") * (F.col("__p") - F.col("__y"))
     v = F.col("__w") * F.col("__p") * (F.lit(1.0) - F.col("__p"))
-    return [F.sum(F.col("__w") * (_log1pexp(F.col("__z")) - F.col("__y") * F.col("__z"))).alias("__loss"),
+    return [F.sum(F.col("__w") * (log1pexp(F.col("__z")) - F.col("__y") * F.col("__z"))).alias("__loss"),
             *[F.sum(r * x[i]).alias(f"__g{i}") for i in range(k)],
             *[F.sum(v * x[i] * x[m]).alias(f"__h{i}_{m}") for i in range(k) for m in range(i, k)]]
 
@@ -275,5 +311,5 @@ def objective(rows: DataFrame, intercept: float, coef: list[float], features: li
     """The penalised objective of one model on ``rows`` (for checks)."""
     z = F.lit(intercept) + sum((F.lit(c) * F.col(f).cast("double") for c, f in zip(coef, features)), F.lit(0.0))
     w = F.col(weight) if weight else F.lit(1.0)
-    loss = rows.select(F.sum(w * (_log1pexp(z) - F.col(label).cast("double") * z))).first()[0] or 0.0
+    loss = rows.select(F.sum(w * (log1pexp(z) - F.col(label).cast("double") * z))).first()[0] or 0.0
     return float(loss) + 0.5 * float(sum(c * c for c in coef))

@@ -41,7 +41,10 @@ def search_players(searches: DataFrame, players: DataFrame, limit: int = 20) ->
                   .join(freq, "gram", "left")
                   .groupBy("q").agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), F.col("gram"))).alias("gram")))
     keys = short.unionByName(long_grams)
-    cand = (keys.join(index, "gram")
+    # Nearly every name holds the common letters: their entries are spread over salts, the few keys copied to each.
+    salted = index.withColumn("salt", F.pmod(F.xxhash64("player_id", "name"), F.lit(SALTS)))
+    keys = keys.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    cand = (keys.join(salted, ["gram", "salt"])
             .where(F.contains(F.col("lname"), F.col("q")))
             .select("q", "player_id", "name"))
     order = [F.col("name").asc(), F.col("player_id").asc()]

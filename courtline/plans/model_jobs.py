@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.functions import match_ids
 from courtline.functions.frames import join_one_row
 from courtline.operators import evaluation as ev
 from courtline.operators import features as feat
 from courtline.operators import modeling as md
+from courtline.plans.table_jobs import export_player_match_features
 from courtline.session import reliable_checkpoint, scratch_path
-from courtline.sources.tables import read_table, write_parquet
+from courtline.sources.tables import read_player_match_csv, read_table, write_parquet
 
 TOO_FEW_MATCHES = "too_few_matches"
 TOO_FEW_PER_CLASS = "too_few_per_class"
@@ -31,6 +33,8 @@ CURVE_STEPS = 400
 GRID_STEPS = 300
 FIRST_SERVE_PAD = 5.0
 GRID_PAD = 2.0
+EVALUATION_SCHEMA = ("n_rows bigint, n_train bigint, n_test bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
+                     "accuracy double, auc double")
 
 
 def training_rows(spark: SparkSession, base: str, player: str | None = None) -> DataFrame:
@@ -162,10 +166,17 @@ def train_model(split: DataFrame) -> dict:
     return _fit_one(split, md.FEATURES, weight="train_w")
 
 
-def train_and_export_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Split 80/20 by outcome, fit on the train part, save the model and export JSON."""
+def train_and_export_model(spark: SparkSession, base: str, out: str | None = None,
+                           feature_file: str | None = None) -> DataFrame:
+    """Split 80/20 by outcome, fit on the train part, save the model and export JSON.
+
+    With ``feature_file`` the rows come from that exported CSV instead of the
+    feature table of ``base``.
+    """
     out = out or scratch_path(spark, "win-model")
-    m = train_model(_split(spark, base))
+    features = read_player_match_csv(spark, feature_file) if feature_file else read_table(spark, base, "match_features")
+    weighted = reliable_checkpoint(md.weighted_rows(feat.training_rows(features)))
+    m = train_model(reliable_checkpoint(md.stratified_split(weighted, [], seed=SEED)))
     model = _model_row(spark, m, md.FEATURES, "n_train")
     write_parquet(model.coalesce(1), f"{out}/model")
     doc = json.dumps({"intercept": m["intercept"], "coef": m["coef"], "feature_order": md.FEATURES})
@@ -176,6 +187,17 @@ def train_and_export_model(spark: SparkSession, base: str, out: str | None = Non
     return spark.read.parquet(f"{out}/model")
 
 
+def retrain_from_points(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load new points, export the feature file and train the win model on that file."""
+    out = out or scratch_path(spark, "retrain")
+    rows = export_player_match_features(spark, base, f"{out}/export")
+    model = train_and_export_model(spark, base, f"{out}/model", feature_file=f"{out}/export/features")
+    counts = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("win").alias("n_wins"),
+                      F.count_distinct("player").alias("n_players"))
+    return join_one_row(counts, model).select("n_rows", "n_wins", "n_players", "n_train", "intercept", "coef",
+                                              "feature_order")
+
+
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Reload a model saved by :func:`train_and_export_model`."""
     return spark.read.parquet(f"{path}/model")
@@ -298,10 +320,13 @@ def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None,
 
     Below ``out``: report, roc_curve, split_scatter, first_serve_curve,
     double_fault_curve, probability_surface and decision_contours.  With
-    ``player`` the same evaluation runs on that player's rows only.
+    ``player`` the same evaluation runs on that player's rows only; for fewer
+    than ``MIN_ROWS`` of them nothing is fitted or written and the result is empty.
     """
     out = out or scratch_path(spark, "evaluation")
     weighted = weighted_training(spark, base, player)
+    if player and (weighted.agg(F.sum("w")).first()[0] or 0) < MIN_ROWS:
+        return spark.createDataFrame([], EVALUATION_SCHEMA)
     split = reliable_checkpoint(md.stratified_split(weighted, [], seed=SEED))
     b = _bounds_dict(weighted)
     models = fit_evaluation_models(split, standardization(weighted))
@@ -361,7 +386,11 @@ def fit_player_models_all_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evaluate_per_player(spark: SparkSession, base: str) -> DataFrame:
-    weighted = weighted_training(spark, base)
+    return evaluate_players(weighted_training(spark, base))
+
+
+def evaluate_players(weighted: DataFrame) -> DataFrame:
+    """Status, split sizes and test metrics of every player with weighted training rows."""
     elig = eligibility(weighted)
     split = _player_split(weighted, elig)
     fits = md.fit_logistic(split, ["player"], md.FEATURES, "win", weight="train_w")
@@ -378,3 +407,70 @@ def evaluate_per_player(spark: SparkSession, base: str) -> DataFrame:
     return (elig.join(per, "player", "left")
             .select("player", "status", "n_rows", "n_train", "n_test", "tn", "fp", "fn", "tp",
                     acc.alias("accuracy"), "auc"))
+
+
+def _whole_field_page(weighted: DataFrame) -> DataFrame:
+    """The figures of the whole field, under the empty name."""
+    split = reliable_checkpoint(md.stratified_split(weighted, [], seed=SEED))
+    m = train_model(split)
+    scored = reliable_checkpoint(
+        ev.score_rows(split.where(F.col("test_w") > 0), m["intercept"], m["coef"][0], m["coef"][1]))
+    sizes = split.agg(F.sum("w").alias("n_rows"), F.sum("train_w").alias("n_train"), F.sum("test_w").alias("n_test"))
+    counts = join_one_row(join_one_row(sizes, ev.confusion_counts(scored, [], "test_w")),
+                          ev.roc_auc(scored, [], "test_w").select("auc"))
+    return counts.select(F.lit("").alias("name"), F.lit(OK).alias("status"), "n_rows", "n_train", "n_test",
+                         ((F.col("tn") + F.col("tp")) / F.col("n_test")).alias("accuracy"), "auc")
+
+
+def evaluate_viewed_players(spark: SparkSession, base: str) -> DataFrame:
+    """The result page of every player whose page was opened, or the reason why there is none.
+
+    Models are fitted for the viewed names only.  The empty name stands for
+    the whole field, which is evaluated only if such a page was opened.
+    """
+    views = read_table(spark, base, "player_views").groupBy("player_id").agg(F.count(F.lit(1)).alias("n_views"))
+    pages = reliable_checkpoint(
+        views.join(read_table(spark, base, "player_store").select("player_id", "name"), "player_id", "left"))
+    weighted = weighted_training(spark, base)
+    viewed = pages.where(F.col("name") != "").select(F.col("name").alias("player")).distinct()
+    figures = (evaluate_players(reliable_checkpoint(weighted.join(viewed, "player", "left_semi")))
+               .select(F.col("player").alias("name"), "status", "n_rows", "n_train", "n_test", "accuracy", "auc"))
+    if not pages.where(F.col("name") == "").isEmpty():
+        figures = figures.unionByName(_whole_field_page(weighted))
+    found = F.col("name").isNotNull()
+    return (pages.join(figures, "name", "left")
+            .select("player_id", "n_views", "name",
+                    F.when(found, F.coalesce("status", F.lit(TOO_FEW_MATCHES))).otherwise("not_found").alias("status"),
+                    F.when(found, F.coalesce("n_rows", F.lit(0))).cast("bigint").alias("n_rows"),
+                    "n_train", "n_test", "accuracy", "auc"))
+
+
+def backtest_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's matches predicted by a model fitted on all earlier years.
+
+    Rows are first summed up per year and distinct values; only these sums
+    are copied to the later years, whose models are fitted together.
+    """
+    rows = (training_rows(spark, base).withColumn("p", match_ids.parse_match_id(F.col("match_id")))
+            .where(F.col("p.status") == match_ids.OK).select("p.year", *md.FEATURES, "win"))
+    weighted = reliable_checkpoint(md.weighted_rows(rows, ["year", *md.FEATURES, "win"]))
+    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = (weighted.groupBy("year")
+             .agg(F.sum("w").alias("n_test"), F.sum(F.when(F.col("win"), F.col("w")).otherwise(0)).alias("wins"))
+             .select("year", "n_test", F.sum("n_test").over(earlier).alias("n_train"),
+                     F.sum("wins").over(earlier).alias("wins")).where("n_train IS NOT NULL"))
+    years = reliable_checkpoint(years)
+    fitted = F.array(*[F.lit(r["year"]) for r in years.where("wins > 0 AND wins < n_train").collect()])
+    later = F.filter(fitted.cast("array<int>"), lambda y: y > F.col("year"))
+    fits = md.fit_logistic(weighted.select(F.explode(later).alias("year"), *md.FEATURES, "win", "w"),
+                           ["year"], md.FEATURES, "win", weight="w").select("year", "intercept", "coef")
+    coefs = [F.col("coef")[i] for i in range(len(md.FEATURES))]
+    scored = reliable_checkpoint(ev.score_rows(weighted.join(F.broadcast(fits), "year"), F.col("intercept"), *coefs))
+    z = ev.linear_score(F.col("intercept"), coefs, [F.col(c).cast("double") for c in md.FEATURES])
+    total = F.sum("w")
+    measures = scored.groupBy("year").agg(
+        (F.sum(F.when(F.col("label") == F.col("predicted"), F.col("w")).otherwise(0)) / total).alias("accuracy"),
+        (F.sum(F.col("w") * (md.log1pexp(z) - F.col("label") * z)) / total).alias("log_loss"))
+    return (years.join(fits, "year", "left").join(measures, "year", "left")
+            .join(ev.roc_auc(scored, ["year"], "w").select("year", "auc"), "year", "left")
+            .select("year", "n_train", "n_test", "intercept", "coef", "accuracy", "log_loss", "auc"))
