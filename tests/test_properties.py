@@ -65,3 +65,10 @@ def test_point_and_scoring_jobs_run_without_python(spark, data_dir):
 def test_scoring_is_a_single_projection(spark, data_dir):
     plan = _plan(score_jobs.score_match_features(spark, f"{data_dir}/sf0.01"))
     assert "Exchange" not in plan
+
+
+def test_player_serve_statistics_read_the_log_once(spark, data_dir):
+    for job in (points_jobs.serve_direction_mix, points_jobs.ace_and_volley_rates, points_jobs.serve_points_won,
+                points_jobs.return_points_won):
+        assert _plan(job(spark, f"{data_dir}/sf0.001")).count("Scan parquet") == \
+            _plan(points_jobs.match_summary(spark, f"{data_dir}/sf0.001")).count("Scan parquet")

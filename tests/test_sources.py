@@ -28,7 +28,9 @@ def test_points_csv_binds_by_header_name(spark, tmp_path):
 
 def test_feature_file_round_trip(spark, tmp_path):
     rows = [("Ann Lee", "m1", 57.1, 66.7, 1, True), ("Bo Kim", "m1", 100.0, None, 0, False),
-            ("Ann ", "m2", 50.0, 50.0, 2, True), ("None", "m2", 1.5, 2.5, 0, False), (" A\n\"B\", C", "m3", 0.0, 0.0, 0, True)]
+            ("Ann ", "m2", 50.0, 50.0, 2, True), ("None", "m2", 1.5, 2.5, 0, False),
+            (None, "m4", 1.0, 2.0, 0, True), ("", "m4", 1.0, 2.0, 0, False), ("A\r\nB\rC", "m5", 1.0, 2.0, 0, True),
+            ("NA", "m5", 1.0, 2.0, 0, False), (" A\n\"B\", C", "m3", 0.0, 0.0, 0, True)]
     df = spark.createDataFrame(rows, "player string, match_id string, first_serve_pctg double, "
                                      "second_serve_pctg double, double_faults bigint, win boolean")
     tables.write_player_match_csv(df, str(tmp_path / "f"))
