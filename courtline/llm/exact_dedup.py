@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.llm.spread import join_group_values
 from courtline.llm.words import one_spaced
 from courtline.session import reliable_checkpoint
 
@@ -64,7 +65,7 @@ def exact_duplicates(docs: DataFrame, hash_of: Callable[[Column], Column] = F.xx
     recipes = reliable_checkpoint(document_recipes(docs, hash_of))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     groups = recipes.groupBy("recipe").agg(first, F.count(F.lit(1)).alias("group_size"))
-    return (recipes.join(groups, "recipe")
+    return (join_group_values(recipes, groups, "recipe", spread_by="row")
             .select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"))
 
