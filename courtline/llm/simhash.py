@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import components
+from courtline.llm.spread import join_group_values
 from courtline.session import reliable_checkpoint
 
 MAX_BITS = 2
@@ -134,7 +135,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
     groups = components(fingerprint_links(prints.where("id IS NOT NULL"), max_bits, crowded))
     found = (prints.join(groups, prints["id"] == groups["node"], "left")
              .select("fp", F.coalesce("component", "id").alias("component_id")))
-    return (rows.join(found, "fp")
+    return (join_group_values(rows, found, "fp")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
