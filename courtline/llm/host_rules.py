@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.frames import join_one_row
+from courtline.llm.spread import join_group_values
 from courtline.llm.words import SPACE_RUN, words_of
 from courtline.session import reliable_checkpoint
 
@@ -86,7 +87,7 @@ def judge_documents(docs: DataFrame, min_words: int = MIN_WORDS, max_repeat_perc
     rows = reliable_checkpoint(measure_texts(docs).withColumn("base_failed", failed).withColumn("host", name))
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("docs"), F.count_if("base_failed").alias("failed"))
     rates = host_failure_rates(hosts).select("host", F.col("rate").alias("host_rate"))
-    return (rows.join(rates, "host")
+    return (join_group_values(rows, rates, "host")
             .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_failure))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "host_rate"))
