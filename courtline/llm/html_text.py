@@ -8,11 +8,16 @@ are content.  In the second pass every block still open, such as a heading
 or a short paragraph, takes the label of the nearest decided neighbour,
 with one in the same section of the page before any other.  Menus, adverts
 and the like speak only for themselves, not for the text beside them.
+
+Forms and names such as "sidebar" also stand on wrappers around a whole page.
+A section marked by them is boilerplate only while the main text lies
+elsewhere.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -35,17 +40,30 @@ aan dat een het hij ik maar met naar niet om ook te van voor wordt zijn
 # Tags whose text is never shown.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
 # Tags that hold no main text.
-BOILERPLATE = frozenset("nav footer aside form button select textarea fieldset dialog menu".split())
-# Words in a class, id or role that mark menus, notices, adverts, comments and the like.
-BOILERPLATE_NAMES = frozenset("""
-ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
-notice notices alert popup modal overlay newsletter subscribe subscription signup login nav navbar navigation menu menubar
-breadcrumb breadcrumbs pagination pager sidebar complementary contentinfo footer header masthead toolbar search share
-sharing social related recommended recommendations widget comment comments disqus replies respond reviews
+BOILERPLATE = frozenset("nav footer aside button select textarea dialog menu".split())
+# Tags that hold either a few fields or a whole page.
+FORMS = frozenset("form fieldset".split())
+# Words in a class, id or role that mark adverts and notices; an article is never part of one.
+NOTICE_NAMES = frozenset("""
+ad ads adv advert adverts advertisement advertising cookie cookies consent gdpr newsletter subscribe signup login
+""".split())
+# Words that mark what stands beside a text, articles included.
+BESIDE_NAMES = frozenset("""
+breadcrumb breadcrumbs pagination pager complementary contentinfo share sharing social related recommended recommendations
+comment comments disqus replies respond
 """.split())
+# Words that mark boilerplate, but also wrappers of the main text.
+WRAPPER_NAMES = frozenset("""
+sponsor sponsored promo promotion banner notice notices alert popup modal overlay subscription nav navbar navigation menu
+menubar sidebar footer header masthead toolbar search widget reviews
+""".split())
+# What follows these words in a name is only had or lacked, as in "has-sidebar".
+HAVING = frozenset("has with no without".split())
+# With one of these words, a "header" is the headline of a text.
+TEXT_NAMES = frozenset("article content entry page post story".split())
 # Tags that end a block of text.
 BLOCKS = frozenset("""
-address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1
+address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1
 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td textarea tfoot
 th thead tr ul
 """.split())
@@ -59,6 +77,8 @@ audio video
 LONG = 70
 PROSE = 0.2
 LINKED = 0.5
+# Share of a page's text below which the text outside marked sections is not the main text.
+LEAST = 0.1
 
 _NAME = re.compile(r"[a-z]+")
 
@@ -68,9 +88,39 @@ class Block:
     text: str
     linked: int
     sections: tuple[int, ...]
-    boilerplate: bool
+    marks: tuple[tuple[str, int], ...]  # kind and number of the marked sections around it
     content: bool | None = None
 
+    @property
+    def links(self) -> bool:
+        return self.linked > LINKED * len(self.text)
+
+    @property
+    def settled(self) -> bool:
+        """Whether a mark around the block can only mean boilerplate."""
+        return any(kind in ("beside", "notice") for kind, _ in self.marks)
+
+
+def section_mark(tag: str, attrs: list[tuple[str, str | None]], within: bool) -> str:
+    """Kind of boilerplate a section looks like: ``beside``, ``notice``, ``form``, ``wrapper`` or none.
+
+    ``within`` tells that it lies in an article or the main part, where headers hold headlines.
+    """
+    names: set[str] = set()
+    for name in (n for k, v in attrs if v and k in ("class", "id", "role") for n in v.lower().split()):
+        words = _NAME.findall(name)
+        words = words[:next((i for i, w in enumerate(words) if w in HAVING), len(words))]
+        names.update(w for w in words if w != "header" or not (within or TEXT_NAMES & set(words)))
+    if tag in ("html", "body", "main"):
+        return ""
+    if tag == "article":
+        return "beside" if names & {"comment", "comments", "reply"} else ""
+    if tag in BOILERPLATE or tag == "header" and not within or names & BESIDE_NAMES:
+        return "beside"
+    if names & NOTICE_NAMES:
+        return "notice"
+    return "form" if tag in FORMS else "wrapper" if names & WRAPPER_NAMES else ""
+
 
 class _Blocks(HTMLParser):
     """Collects the shown blocks of a page with the sections around them."""
@@ -78,7 +128,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, hidden, boilerplate
+        self.open: list[tuple[str, int, bool, tuple[tuple[str, int], ...]]] = []  # tag, number, hidden, marks
         self.count = self.links = self.linked = 0
         self.parts: list[str] = []
 
@@ -86,7 +136,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             self.blocks.append(Block(text, self.linked, tuple(x[1] for x in self.open),
-                                     bool(self.open) and self.open[-1][3]))
+                                     self.open[-1][3] if self.open else ()))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -97,16 +147,16 @@ class _Blocks(HTMLParser):
         elif tag in ("br", "img", "input"):
             self.parts.append(" ")
         if tag in SECTIONS:
-            inside = self.open[-1] if self.open else ("", 0, False, False)
-            within = any(x[0] in ("article", "main") for x in self.open)
-            names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v.lower())}
-            spare = tag in BOILERPLATE or tag == "header" and not within
-            if tag not in ("html", "body", "main", "article"):
-                spare = spare or bool(names & BOILERPLATE_NAMES)
+            _, _, hidden, marks = self.open[-1] if self.open else ("", 0, False, ())
+            if tag == "main" or ("role", "main") in attrs:
+                marks = ()
             elif tag == "article":
-                spare = bool(names & {"comment", "comments", "reply"})
+                marks = tuple(m for m in marks if m[0] not in ("form", "notice"))
+            mark = section_mark(tag, attrs, any(x[0] in ("article", "main") for x in self.open))
             self.count += 1
-            self.open.append((tag, self.count, inside[2] or tag in HIDDEN, inside[3] or spare))
+            if mark:
+                marks += ((mark, self.count),)
+            self.open.append((tag, self.count, hidden or tag in HIDDEN, marks))
 
     def handle_startendtag(self, tag, attrs):
         if tag in BLOCKS:
@@ -140,15 +190,46 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
+def is_prose(block: Block) -> bool:
+    words = block.text.lower().split()
+    return (len(block.text) >= LONG and not block.links
+            and sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE * len(words))
+
+
+def find_boilerplate(blocks: list[Block], prose: list[bool]) -> list[bool]:
+    """Whether each block lies in a marked section that does not hold the main text.
+
+    A form or named wrapper with more than half of the page's prose holds
+    it.  If hardly any text is left outside the others, as on pages with
+    each paragraph in a widget, the outermost of them hold it too.
+    """
+    held: Counter[int] = Counter()
+    for b, p in zip(blocks, prose):
+        if p and not b.settled:
+            held.update(dict.fromkeys((0, *b.sections), len(b.text)))
+    depths = [sum(2 * held[number] <= held[0] for _, number in b.marks) for b in blocks]
+    texts: Counter[int] = Counter()
+    for b, depth in zip(blocks, depths):
+        if not b.settled and not b.links:
+            texts[depth] += len(b.text)
+    outside = least = 0
+    for least in sorted(texts):
+        outside += texts[least]
+        if outside >= LEAST * texts.total():
+            break
+    return [b.settled or depth > least for b, depth in zip(blocks, depths)]
+
+
 def classify(blocks: list[Block]) -> None:
     """Set ``content`` on every block in two passes; a page on which nothing is decided is all content."""
-    for b in blocks:
-        words = b.text.lower().split()
-        if b.boilerplate or b.linked > LINKED * len(b.text):
+    prose = [is_prose(b) for b in blocks]
+    boilerplate = find_boilerplate(blocks, prose)
+    for b, p, spare in zip(blocks, prose, boilerplate):
+        if spare or b.links:
             b.content = False
-        elif len(b.text) >= LONG and sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE * len(words):
+        elif p:
             b.content = True
-    decided = [None if b.boilerplate else b.content for b in blocks]
+    decided = [None if spare else b.content for b, spare in zip(blocks, boilerplate)]
     after: list[int | None] = [None] * len(blocks)
     last = None
     for i in range(len(blocks) - 1, -1, -1):

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from courtline.llm.html_text import extract_pages, main_text
@@ -99,6 +100,27 @@ def test_main_text_of_a_page():
     assert main_text("<div class=menu><a href=x>All</a> <a href=y>links here</a></div><p>Text &am") == "Text &am"
 
 
+PROSE = "This is a part of the text, and it is as long as it has to be for the rules to see that it is prose."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<body><form id=aspnetForm><div class=menu><a href=/>Home</a></div><h1>Title</h1><p>{PROSE}<p>{PROSE}</form>",
+     f"Title {PROSE} {PROSE}"),
+    ("<form><h1>Title</h1><p>Short text.</p><button>Send</button></form>", "Title Short text."),
+    (f"<div class='content has-sidebar'><p>{PROSE}</p><div class=sidebar>About us</div></div>", PROSE),
+    (f"<div class=sidebar-layout><p>{PROSE}</p><p>{PROSE}</p><div class=sidebar>{PROSE}</div></div>", f"{PROSE} {PROSE}"),
+    (f"<div class=ads-sticky><article><p>{PROSE}</p></article></div>", PROSE),
+    (f"<form><main><p>{PROSE}</p></main><p>Name</p></form>", PROSE + " Name"),
+    (f"<article><header class=entry-header><h1>Title</h1></header><p>{PROSE}</p></article>", f"Title {PROSE}"),
+    (f"<div class=post-header><h1>Title</h1></div><p>{PROSE}</p>", f"Title {PROSE}"),
+    ("".join(f"<div class=widget><p>{PROSE}</p></div>" for _ in range(3)) + "<p>By us", " ".join([PROSE] * 3 + ["By us"])),
+    (f"<p>{PROSE}</p><p>{PROSE}</p><form>Name <input> {PROSE}</form><div class=sidebar>About us</div>", f"{PROSE} {PROSE}"),
+    (f"<p>Short text.</p><div class=ad>{PROSE}</div><aside><article>{PROSE}</article></aside>", "Short text."),
+])
+def test_wrappers_of_the_main_text_are_not_boilerplate(page, text):
+    assert main_text(page) == text
+
+
 def test_pages_each_get_a_result(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     rows = extract_pages(pages).collect()
