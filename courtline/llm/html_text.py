@@ -39,6 +39,8 @@ aan dat een het hij ik maar met naar niet om ook te van voor wordt zijn
 
 # Tags whose text is never shown.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
+# Tags that can stand in a head; any other begins the body, as the end of the head need not be written.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
 # Tags that hold no main text.
 BOILERPLATE = frozenset("nav footer aside button select textarea dialog menu".split())
 # Tags that hold either a few fields or a whole page.
@@ -139,7 +141,13 @@ class _Blocks(HTMLParser):
                                      self.open[-1][3] if self.open else ()))
         self.parts, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in BLOCKS:
             self.end_block()
         if tag == "a":
@@ -159,6 +167,8 @@ class _Blocks(HTMLParser):
             self.open.append((tag, self.count, hidden or tag in HIDDEN, marks))
 
     def handle_startendtag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in BLOCKS:
             self.end_block()
         elif tag in ("br", "img", "input"):
@@ -176,6 +186,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if data.strip():
+            self.leave_head()
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
             if self.links:

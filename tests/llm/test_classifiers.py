@@ -121,6 +121,12 @@ def test_wrappers_of_the_main_text_are_not_boilerplate(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<br/>", "", "<body class=home><div>"])
+def test_a_head_may_end_unwritten(start):
+    head = "<html><head><meta charset=utf-8><title>Not this</title><noscript><img src=x></noscript><style>p{}</style>\n"
+    assert main_text(f"{head}{start}{PROSE}") == PROSE
+
+
 def test_pages_each_get_a_result(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     rows = extract_pages(pages).collect()
