@@ -4,7 +4,8 @@ A page is cut into blocks of text at its block-level tags.  The first pass
 decides what a block shows by itself: blocks in menus, headers, footers,
 sidebars, notices, adverts, forms and comments, and blocks made mostly of
 links, are boilerplate; longer blocks with the stop words of running prose
-are content.  In the second pass every block still open, such as a heading
+are content, and in languages whose stop words are not known, all longer
+blocks.  In the second pass every block still open, such as a heading
 or a short paragraph, takes the label of the nearest decided neighbour,
 with one in the same section of the page before any other.  Menus, adverts
 and the like speak only for themselves, not for the text beside them.
@@ -83,6 +84,10 @@ LINKED = 0.5
 LEAST = 0.1
 
 _NAME = re.compile(r"[a-z]+")
+_LATIN = re.compile(r"[A-Za-z\u00c0-\u024f\u1e00-\u1eff]")
+_NOT_LATIN = re.compile(r"[^\W\d_A-Za-z\u00aa-\u024f\u1e00-\u1eff]")
+# Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+_DENSE = re.compile(r"[\u1100-\u11ff\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -202,10 +207,32 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def is_prose(block: Block) -> bool:
-    words = block.text.lower().split()
-    return (len(block.text) >= LONG and not block.links
-            and sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= PROSE * len(words))
+def is_long(text: str) -> bool:
+    return len(text) >= LONG or not text.isascii() and len(text) + 2 * len(_DENSE.findall(text)) >= LONG
+
+
+def other_script(text: str) -> bool:
+    """Whether most letters are not Latin, as those of all known stop words are."""
+    return not text.isascii() and len(_NOT_LATIN.findall(text)) > len(_LATIN.findall(text))
+
+
+def find_prose(blocks: list[Block]) -> list[bool]:
+    """Whether each block is running prose: long, with few links, and with stop words.
+
+    Stop words are not asked for in other scripts, nor on a page where most
+    of the long text has too few, as it is in a language not known here.
+    """
+    prose = [not b.links and is_long(b.text) for b in blocks]
+    stops, words = [0] * len(blocks), [0] * len(blocks)
+    for i, b in enumerate(blocks):
+        if prose[i] and not other_script(b.text):
+            own = b.text.lower().split()
+            stops[i], words[i] = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in own), len(own)
+    known = [s >= PROSE * w for s, w in zip(stops, words)]
+    # Positive where stop words are found, negative where they are missing.
+    if sum(w if k else -w for b, k, w in zip(blocks, known, words) if not b.settled) < 0:
+        return prose
+    return [p and k for p, k in zip(prose, known)]
 
 
 def find_boilerplate(blocks: list[Block], prose: list[bool]) -> list[bool]:
@@ -234,7 +261,7 @@ def find_boilerplate(blocks: list[Block], prose: list[bool]) -> list[bool]:
 
 def classify(blocks: list[Block]) -> None:
     """Set ``content`` on every block in two passes; a page on which nothing is decided is all content."""
-    prose = [is_prose(b) for b in blocks]
+    prose = find_prose(blocks)
     boilerplate = find_boilerplate(blocks, prose)
     for b, p, spare in zip(blocks, prose, boilerplate):
         if spare or b.links:

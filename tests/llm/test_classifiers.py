@@ -127,6 +127,19 @@ def test_a_head_may_end_unwritten(start):
     assert main_text(f"{head}{start}{PROSE}") == PROSE
 
 
+@pytest.mark.parametrize("text", [
+    "Река течёт через весь город, и по вечерам на её берегах собираются люди, чтобы посмотреть на закат и поговорить.",
+    "Rzeka płynie przez całe miasto, a wieczorami nad jej brzegami zbierają się ludzie, żeby popatrzeć na zachód słońca.",
+    "这条河流穿过整个城市，每到傍晚，人们就聚集在河岸上，一边看日落，一边谈论当天发生的事情。",
+    "नदी पूरे शहर से होकर बहती है और शाम को लोग उसके किनारे पर सूर्यास्त देखने और बातें करने के लिए इकट्ठा होते हैं।",
+])
+@pytest.mark.parametrize("beside", ["", f"<p>{PROSE}</p>"])
+def test_prose_in_languages_without_known_stop_words(text, beside):
+    links = "<div><a href=/a>One page</a> <a href=/b>Another page</a></div>"
+    page = f"{links}<div><p>{text}</p><p>{text}</p><p>{text}</p></div>{links}{beside}"
+    assert main_text(page) == " ".join([text] * 3 + [PROSE] * bool(beside))
+
+
 def test_pages_each_get_a_result(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     rows = extract_pages(pages).collect()
