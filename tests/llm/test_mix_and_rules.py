@@ -92,3 +92,23 @@ def test_a_host_that_mostly_fails_loses_its_good_documents(spark):
     rows += [(1000 + i, good, f"fine{i % 5}.example") for i in range(400)]
     kept = {r.doc_id for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").collect()}
     assert kept == set(range(1000, 1400))
+
+
+def test_a_host_full_of_junk_loses_its_good_documents(spark):
+    """Made-up junk of each kind, long enough and without repeated words; Chinese text has few spaces but is no junk."""
+    words = [f"word{i}" for i in range(80)]
+    good = " ".join(words)
+    junk = {
+        "symbols": " ".join(w + "$$$" for w in words),
+        "lines": good + "\n" + "\n".join(["more", "less"] * 2),
+        "letters": " ".join(chr(0x100 + i) for i in range(80)),
+        "codes": " ".join(w * 4 for w in words),
+    }
+    fine = {"plain": good, "chinese": " ".join(chr(0x4E00 + i) * 20 for i in range(80))}
+    rows = [(good if i % 10 == 0 else text, host) for host, text in (junk | fine).items() for i in range(100)]
+    rows += [(good, f"other{i % 8}") for i in range(800)]
+    judged = judge_documents(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string"))
+    judged = judged.collect()
+    assert not any(r.base_failed for r in judged)
+    assert {rows[r.doc_id][1] for r in judged if not r.kept} == set(junk)
+    assert sum(not r.kept for r in judged) == 100 * len(junk)
