@@ -5,10 +5,14 @@ a vector of length one.  One linear support vector machine per family
 decides between families; within the chosen family, one machine for each
 pair of languages votes on the language, since close relatives differ in
 few triples and each pair can weigh its own.
+
+The machines always choose one of the learned languages.  Whether a text is
+in it at all shows in how many of its letter triples that language has.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -40,6 +44,12 @@ _FAMILY = {code: name for name, codes in FAMILIES.items() for code in codes.spli
 DIM = 1 << 12
 _BLOCK = 1 << 20
 _SCALE = 6.0
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_KNOWN_BITS = 16
+# A text fits with this part of the known triples that all but 1% of the held-out texts of its language reach.
+_FIT = 0.75
+# So many unknown triples, as of one name, never tell against a text.
+_FREE = 3
 
 
 def family_of(lang: str) -> str:
@@ -50,17 +60,30 @@ def has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
-def triple_shares(text: str) -> np.ndarray:
-    """Square roots of the shares of hashed byte triples of the lower-cased text, taken in blocks."""
-    raw = np.frombuffer(f"  {text.lower()} ".encode(), dtype=np.uint8)
-    counts = np.zeros(DIM)
+def triple_counts(text: str, bits: int) -> np.ndarray:
+    """Counts of the byte triples of a text, hashed to ``bits`` bits and taken in blocks."""
+    raw = np.frombuffer(text.encode(), dtype=np.uint8)
+    counts = np.zeros(1 << bits)
     for at in range(0, len(raw) - 2, _BLOCK):
         b = raw[at:at + _BLOCK + 2].astype(np.uint32)
         codes = (b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)
-        counts += np.bincount(codes >> np.uint32(20), minlength=DIM)
+        counts += np.bincount(codes >> np.uint32(32 - bits), minlength=1 << bits)
+    return counts
+
+
+def triple_shares(text: str) -> np.ndarray:
+    """Square roots of the shares of hashed byte triples of the lower-cased text."""
+    counts = triple_counts(f"  {text.lower()} ", DIM.bit_length() - 1)
     return np.sqrt(counts / counts.sum())
 
 
+def letter_triples(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed triples of the letters of a text, and how often each occurs."""
+    counts = triple_counts(f" {_NOT_LETTERS.sub(' ', text.lower()).strip()} ", _KNOWN_BITS)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
 @dataclass
 class LanguageModel:
     """Weights of the family machines and of the pair machines of each family."""
@@ -111,10 +134,47 @@ def fit_language_model(sample: pd.DataFrame) -> LanguageModel:
     return model
 
 
-def language_model(docs: DataFrame, learn_from: Callable[[Column], Column], per_language: int = 500) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each language among those to learn from."""
+@dataclass
+class KnownTriples:
+    """Letter triples seen in each language, and the share of them that a text needs to fit."""
+
+    seen: dict[str, np.ndarray] = field(default_factory=dict)
+    least: dict[str, float] = field(default_factory=dict)
+
+    def fits(self, text: str, lang: str) -> bool:
+        found, counts = letter_triples(text)
+        return counts[~self.seen[lang][found]].sum() <= (1 - self.least[lang]) * counts.sum() + _FREE
+
+
+def learn_triples(sample: pd.DataFrame) -> KnownTriples:
+    """Triples of each language in a table of ``text`` and ``label``.
+
+    The share needed is set by every second text, held against the others;
+    a language with a single text has none to hold out and takes every text.
+    """
+    known = KnownTriples()
+    sample = sample[sample["text"].map(has_letter).astype(bool)]
+    for lang, texts in sample.groupby(sample["label"].astype(str))["text"]:
+        triples = [letter_triples(t) for t in texts]
+        seen = np.zeros(1 << _KNOWN_BITS, dtype=bool)
+        for found, _ in triples[::2]:
+            seen[found] = True
+        shares = [counts[seen[found]].sum() / counts.sum() for found, counts in triples[1::2]]
+        for found, _ in triples[1::2]:
+            seen[found] = True
+        known.seen[lang] = seen
+        known.least[lang] = _FIT * float(np.quantile(shares, 0.01)) if shares else 0.0
+    return known
+
+
+def language_sample(docs: DataFrame, learn_from: Callable[[Column], Column], per_language: int) -> pd.DataFrame:
+    """About ``per_language`` documents of each language among those to learn from."""
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("lang"))
-    return fit_language_model(labelled_texts(docs, labels, "lang", learn_from, per_language)[0])
+    return labelled_texts(docs, labels, "lang", learn_from, per_language)[0]
+
+
+def language_model(docs: DataFrame, learn_from: Callable[[Column], Column], per_language: int = 500) -> LanguageModel:
+    return fit_language_model(language_sample(docs, learn_from, per_language))
 
 
 def identify(model: LanguageModel) -> Callable[[Column], Column]:
@@ -143,11 +203,19 @@ def predict_languages(docs: DataFrame, learn_from: Callable[[Column], Column], p
 
 
 def drop_unidentified(docs: DataFrame, learn_from: Callable[[Column], Column] = lambda doc_id: F.lit(True),
-                      min_score: float = 0.05, per_language: int = 500) -> DataFrame:
+                      per_language: int = 500) -> DataFrame:
     """The documents, all columns kept, whose language is recognised.
 
-    A document goes when its text is null, has no letter, or fits no learned
-    language with at least ``min_score``.
+    A document goes when its text is null, has no letter, or has too few of
+    the letter triples of the learned language that is nearest to it.
     """
-    model = language_model(docs, learn_from, per_language)
-    return docs.where(identify(model)(F.col("text").cast("string"))["score"] >= min_score)
+    sample = language_sample(docs, learn_from, per_language)
+    model, known = fit_language_model(sample), learn_triples(sample)
+
+    @F.pandas_udf("boolean")
+    def recognised(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            langs = [model.predict(t)[0] for t in texts]
+            yield pd.Series([lang != UNKNOWN and bool(known.fits(t, lang)) for t, lang in zip(texts, langs)], dtype=bool)
+
+    return docs.where(recognised(F.col("text").cast("string")))

@@ -40,6 +40,19 @@ def test_only_texts_without_a_language_are_dropped(documents, odd_docs):
     assert odd_docs.count() - left.count() == 4
 
 
+def test_texts_in_languages_not_learned_are_dropped(spark, documents):
+    texts = [
+        "Река течёт через весь город, и по вечерам на её берегах собираются люди, чтобы посмотреть на закат.",
+        "Rzeka płynie przez całe miasto, a wieczorami nad jej brzegami zbierają się ludzie, żeby popatrzeć na zachód słońca.",
+        "Joki virtaa koko kaupungin läpi, ja iltaisin ihmiset kokoontuvat sen rannoille katsomaan auringonlaskua.",
+        "这条河流穿过整个城市，每到傍晚，人们就聚集在河岸上，一边看日落，一边谈论当天发生的事情。",
+    ]
+    other = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = documents.where("text is not null").unionByName(other, allowMissingColumns=True)
+    left = {r.doc_id for r in drop_unidentified(docs, lambda i: fold_of(i, 4) != 2).select("doc_id").collect()}
+    assert left == {r.doc_id for r in documents.where("text is not null").select("doc_id").collect()}
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir, odd_docs, no_docs):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     score, y, predicted = held_out(score_toxicity(docs, labels, lambda i: fold_of(i, 5) != 0), labels, "toxic")
