@@ -80,6 +80,14 @@ def byte_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def position_ids(segment_ends: list[int], size: int = ROW_TOKENS) -> np.ndarray:
+    """Position of every token of a packed row, beginning at 0 again with each segment; 0 in the unused rest."""
+    out = np.zeros(size, dtype="<i4")
+    for a, b in zip(segment_ends, segment_ends[1:]):
+        out[a:b] = np.arange(b - a)
+    return out
+
+
 def pack_group(docs: list[tuple[object, np.ndarray]], size: int) -> Iterator[dict]:
     """Rows for some documents, given as id and token ids."""
     pieces = [(doc, at, ids[at:at + size]) for doc, ids in docs for at in range(0, len(ids), size)]
@@ -89,31 +97,25 @@ def pack_group(docs: list[tuple[object, np.ndarray]], size: int) -> Iterator[dic
         ends = np.cumsum([len(p[2]) for p in own])
         ids[:ends[-1]] = np.concatenate([p[2] for p in own])
         yield {"token_ids": ids.tobytes(), "segment_ends": [0, *map(int, ends)], "doc_ids": [p[0] for p in own],
-               "starts": [p[1] for p in own]}
-
-
-def position_ids(segment_ends: list[int], size: int = ROW_TOKENS) -> np.ndarray:
-    """Position of every token of a packed row, beginning at 0 again with each segment; 0 in the unused rest."""
-    out = np.zeros(size, dtype=np.int32)
-    for a, b in zip(segment_ends, segment_ends[1:]):
-        out[a:b] = np.arange(b - a)
-    return out
+               "starts": [p[1] for p in own], "position_ids": position_ids([0, *ends], size).tobytes()}
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, row_tokens: int = ROW_TOKENS,
                    group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Packed rows of all token ids: ``token_ids, n_tokens, segment_ends, doc_ids, starts``.
+    """Packed rows of all token ids: ``token_ids, n_tokens, segment_ends, doc_ids, starts, position_ids``.
 
     ``token_ids`` holds ``row_tokens`` little-endian 32-bit ids, zero after the last segment.
     ``segment_ends`` are the cumulative lengths of the segments, from 0: what
     variable-length attention takes, and where positions begin again.
     ``doc_ids`` and ``starts`` tell which document each segment is from and
     at which of its tokens it begins, so every document can be put together
-    again.  Null and empty texts have no tokens and so no segment; repeated
-    rows are packed each.
+    again.  ``position_ids`` holds the position of every token in its segment,
+    in the form of ``token_ids``.  Null and empty texts have no tokens and
+    so no segment; repeated rows are packed each.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    out = f"token_ids binary, n_tokens int, segment_ends array<int>, doc_ids array<{id_type}>, starts array<int>"
+    out = (f"token_ids binary, n_tokens int, segment_ends array<int>, doc_ids array<{id_type}>, starts array<int>, "
+           "position_ids binary")
 
     def frame(group: list) -> pd.DataFrame:
         rows = pd.DataFrame(pack_group(group, row_tokens))

@@ -83,6 +83,7 @@ def test_packed_documents_can_be_put_together_again(documents, odd_docs, no_docs
             ids = np.frombuffer(bytes(r.token_ids), dtype="<i4")
             assert len(ids) == 512 and r.n_tokens == r.segment_ends[-1] and not ids[r.n_tokens:].any()
             positions = position_ids(r.segment_ends, 512)
+            assert bytes(r.position_ids) == positions.tobytes()
             for doc, start, a, b in zip(r.doc_ids, r.starts, r.segment_ends, r.segment_ends[1:]):
                 parts.setdefault(doc, []).append((start, ids[a:b]))
                 assert positions[a] == 0 and positions[b - 1] == b - a - 1
