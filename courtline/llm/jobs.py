@@ -1,7 +1,8 @@
 """Whole jobs over a folder of document tables, each with its production settings.
 
 ``documents`` holds ``doc_id, text, lang, source``; ``labels`` holds
-``doc_id, quality, toxic``; ``pages`` holds ``page_id, url, html``.  The
+``doc_id, quality, toxic``; ``pages`` holds ``page_id, url, html``;
+``embeddings`` holds ``vec_id, embedding``.  The
 vocabulary files of the tokenizers lie in the folder that ``tokenizers``
 names, by default the one in the environment variable ``TOKENIZER_DIR``.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.llm.exact_dedup import exact_duplicates
 from courtline.llm.host_rules import judge_documents
@@ -23,6 +25,8 @@ from courtline.llm.text_quality import score_quality
 from courtline.llm.token_packing import pack_documents, read_ranks
 from courtline.llm.tokenized import encode_documents, read_model
 from courtline.llm.toxicity import score_toxicity
+from courtline.llm.web_archive import archived_pages
+from courtline.llm.whitening import whiten
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -84,3 +88,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measures of every document and whether it is kept, its host considered."""
     return judge_documents(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding; a ``deviation`` too large for a long is null."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives and read back, equal pages as revisits."""
+    return archived_pages(_table(spark, folder, "pages"))
