@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -35,6 +35,19 @@ _PARTS = ("record_id string, record_type string, uri string, refers_to string, d
           "segment int, total bigint, block binary, problem string")
 
 
+def _sized(items: Iterator, size_of: Callable[[object], int], most: int = 1 << 23) -> Iterator[list]:
+    """Lists of successive items, each closed once it holds ``most`` bytes."""
+    some, held = [], 0
+    for item in items:
+        some.append(item)
+        held += size_of(item)
+        if held >= most:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def framed(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
     """A payload in chunked transfer framing."""
     cuts = [payload[i:i + size] for i in range(0, len(payload), size)]
@@ -107,11 +120,11 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         return f"urn:page:{quote(page or '', safe='')}:{digest}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for page, url, body, digest, origin in batch.itertuples(index=False):
-                yield pd.DataFrame({"record": list(page_records(
-                    name(page, digest), url, body or b"", digest, None if origin is None else name(origin, digest), when,
-                    segment_bytes))})
+        records = (record for batch in batches for page, url, body, digest, origin in batch.itertuples(index=False)
+                   for record in page_records(name(page, digest), url, body or b"", digest,
+                                              None if origin is None else name(origin, digest), when, segment_bytes))
+        for some in _sized(records, len):
+            yield pd.DataFrame({"record": some})
 
     (named.mapInPandas(run, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", _END.decode()).option("compression", "gzip").text(path))
@@ -183,15 +196,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [f.split()[0] for f in _PARTS.split(", ")]
-        rows, held = [], 0
-        for raw in _stitched(r for b in batches for r in b.itertuples(index=False)):
-            rows.append(_part(raw))
-            held += len(raw)
-            if held > 1 << 23:
-                yield pd.DataFrame(rows, columns=names, dtype=object)
-                rows, held = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=names, dtype=object)
+        raw = _stitched(r for b in batches for r in b.itertuples(index=False))
+        for some in _sized(map(_part, raw), lambda part: len(part[8] or b"")):
+            yield pd.DataFrame(some, columns=names, dtype=object)
 
     parts = pieces.mapInPandas(split, _PARTS)
     own = ["record_id", "record_type", "uri", "refers_to", "digest"]
