@@ -53,8 +53,10 @@ ad ads adv advert adverts advertisement advertising cookie cookies consent gdpr
 # Words that mark what stands beside a text, articles included.
 BESIDE_NAMES = frozenset("""
 breadcrumb breadcrumbs pagination pager complementary contentinfo share sharing social related recommended recommendations
-comment comments disqus replies respond
+disqus replies respond
 """.split())
+# Beginnings and ends of words that mark reader comments, as in "commentlist", and words that only look like them.
+COMMENTS = re.compile(r"comment(?!ar|ator)|comments$")
 # Words that mark boilerplate, but also wrappers of the main text.
 WRAPPER_NAMES = frozenset("""
 sponsor sponsored promo promotion banner notice notices alert popup modal overlay subscription nav navbar navigation menu
@@ -62,6 +64,9 @@ menubar sidebar footer header masthead toolbar search widget reviews
 """.split())
 # What follows these words in a name is only had or lacked, as in "has-sidebar".
 HAVING = frozenset("has with no without".split())
+# Start tags that end open table parts, up to the nearest table, as their end tags need not be written.
+ENDS = {"td": {"td", "th"}, "th": {"td", "th"}} | dict.fromkeys(["tr", "tbody", "thead", "tfoot"], {"td", "th", "tbody", "thead", "tfoot"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # With one of these words, a "header" is the headline of a text.
 TEXT_NAMES = frozenset("article content entry page post story".split())
 # Tags that end a block of text.
@@ -82,6 +87,8 @@ PROSE = 0.2
 LINKED = 0.5
 # Share of a page's text below which the text outside marked sections is not the main text.
 LEAST = 0.1
+# More sections than any block lies in.
+EVERY = 1 << 62
 
 _NAME = re.compile(r"[a-z]+")
 _LATIN = re.compile(r"[A-Za-z\u00c0-\u024f\u1e00-\u1eff]")
@@ -90,12 +97,31 @@ _NOT_LATIN = re.compile(r"[^\W\d_A-Za-z\u00aa-\u024f\u1e00-\u1eff]")
 _DENSE = re.compile(r"[\u1100-\u11ff\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
+@dataclass
+class Section:
+    """An open or closed section of a page, with what it takes over from the section around it."""
+
+    tag: str = ""
+    number: int = 0  # sections are numbered in page order, so a parent's number is smaller
+    parent: Section | None = None
+    mark: str = ""
+    hidden: bool = False
+    within: bool = False  # in an article or the main part
+    clears: tuple[str, ...] = ()  # marks further out that do not reach into it
+    beside: bool = False
+    notice: bool = False
+    form: Section | None = None
+    wraps: bool = False  # a form with an article or the main part in it
+
+
 @dataclass
 class Block:
     text: str
     linked: int
-    sections: tuple[int, ...]
-    marks: tuple[tuple[str, int], ...]  # kind and number of the marked sections around it
+    section: Section
+    shared: int  # how many sections the block before it lies in too
+    heading: bool = False
+    field: bool = False  # has a form field or its label
     content: bool | None = None
 
     @property
@@ -105,7 +131,13 @@ class Block:
     @property
     def settled(self) -> bool:
         """Whether a mark around the block can only mean boilerplate."""
-        return any(kind in ("beside", "notice") for kind, _ in self.marks)
+        return self.section.beside or self.section.notice
+
+    @property
+    def asks(self) -> bool:
+        """Whether a short block belongs to a form rather than to a text that the form holds."""
+        form = self.section.form
+        return form is not None and (self.field or form.wraps and not self.heading)
 
 
 def section_mark(tag: str, attrs: list[tuple[str, str | None]], within: bool) -> str:
@@ -121,8 +153,8 @@ def section_mark(tag: str, attrs: list[tuple[str, str | None]], within: bool) ->
     if tag in ("html", "body", "main"):
         return ""
     if tag == "article":
-        return "beside" if names & {"comment", "comments", "reply"} else ""
-    if tag in BOILERPLATE or tag == "header" and not within or names & BESIDE_NAMES:
+        return "beside" if "reply" in names or any(map(COMMENTS.search, names)) else ""
+    if tag in BOILERPLATE or tag == "header" and not within or names & BESIDE_NAMES or any(map(COMMENTS.search, names)):
         return "beside"
     if names & NOTICE_NAMES:
         return "notice"
@@ -135,20 +167,74 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool, tuple[tuple[str, int], ...]]] = []  # tag, number, hidden, marks
-        self.count = self.links = self.linked = 0
+        self.sections = [Section()]
+        self.open = [self.sections[0]]
+        self.named: Counter[str] = Counter()  # open sections by tag
+        self.links = self.linked = self.shared = 0
         self.parts: list[str] = []
+        self.field = False
+
+    def _or_rest(self, end: int) -> int:
+        """End of a piece of markup; one that is never closed takes the rest of the page, as in browsers."""
+        return end if end >= 0 else len(self.rawdata)
 
-    def end_block(self) -> None:
+    def parse_starttag(self, i):
+        return self._or_rest(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._or_rest(super().parse_endtag(i))
+
+    def parse_comment(self, i, report=1):
+        return self._or_rest(super().parse_comment(i, report))
+
+    def parse_pi(self, i):
+        return self._or_rest(super().parse_pi(i))
+
+    def parse_html_declaration(self, i):
+        return self._or_rest(super().parse_html_declaration(i))
+
+    def end_block(self, heading: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, tuple(x[1] for x in self.open),
-                                     self.open[-1][3] if self.open else ()))
-        self.parts, self.linked = [], 0
+            self.blocks.append(Block(text, self.linked, self.open[-1], self.shared, heading, self.field))
+            self.shared = len(self.open)
+        self.parts, self.linked, self.field = [], 0, False
+
+    def close_section(self) -> None:
+        self.named[self.open.pop().tag] -= 1
+        self.shared = min(self.shared, len(self.open))
 
     def leave_head(self) -> None:
-        if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+        if self.open[-1].tag == "head":
+            self.close_section()
+
+    def open_section(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while self.open[-1].tag in ENDS.get(tag, ()):
+            self.close_section()
+        up = self.open[-1]
+        main = tag == "main" or ("role", "main") in attrs
+        clears = ("beside", "notice", "form", "wrapper") if main else ("notice", "form") if tag == "article" else ()
+        if main or tag == "article":
+            if up.form:
+                up.form.wraps = True
+        mark = section_mark(tag, attrs, up.within)
+        new = Section(tag, len(self.sections), up, mark, up.hidden or tag in HIDDEN, up.within or tag in ("article", "main"), clears,
+                      mark == "beside" or up.beside and "beside" not in clears,
+                      mark == "notice" or up.notice and "notice" not in clears)
+        new.form = new if mark == "form" else up.form if "form" not in clears else None
+        self.sections.append(new)
+        self.open.append(new)
+        self.named[tag] += 1
+
+    def single_tag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """What a tag does to the text around it, with or without an end tag."""
+        if tag in ("br", "img", "input"):
+            self.parts.append(" ")
+        if tag in ("label", "select", "textarea") or tag == "input" and ("type", "hidden") not in attrs:
+            self.field = True
+            # A field without text of its own is named by the block before it.
+            if self.blocks and not self.blocks[-1].heading and not "".join(self.parts).strip():
+                self.blocks[-1].field = True
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
@@ -157,54 +243,43 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag == "a":
             self.links += 1
-        elif tag in ("br", "img", "input"):
-            self.parts.append(" ")
+        self.single_tag(tag, attrs)
         if tag in SECTIONS:
-            _, _, hidden, marks = self.open[-1] if self.open else ("", 0, False, ())
-            if tag == "main" or ("role", "main") in attrs:
-                marks = ()
-            elif tag == "article":
-                marks = tuple(m for m in marks if m[0] not in ("form", "notice"))
-            mark = section_mark(tag, attrs, any(x[0] in ("article", "main") for x in self.open))
-            self.count += 1
-            if mark:
-                marks += ((mark, self.count),)
-            self.open.append((tag, self.count, hidden or tag in HIDDEN, marks))
+            self.open_section(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
         if tag not in IN_HEAD:
             self.leave_head()
         if tag in BLOCKS:
             self.end_block()
-        elif tag in ("br", "img", "input"):
-            self.parts.append(" ")
+        self.single_tag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
-            self.end_block()
+            self.end_block(tag in HEADINGS)
         if tag == "a":
             self.links = max(0, self.links - 1)
-        if tag in SECTIONS:
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == tag:
-                    del self.open[i:]
-                    break
+        if self.named[tag]:
+            while self.open[-1].tag != tag:
+                self.close_section()
+            self.close_section()
 
     def handle_data(self, data):
         if data.strip():
             self.leave_head()
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1].hidden:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data.strip())
 
 
-def page_blocks(html: str) -> list[Block]:
+def page_blocks(html: str) -> tuple[list[Block], list[Section]]:
+    """The blocks and the sections of a page, both in page order."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.blocks, parser.sections
 
 
 def is_long(text: str) -> bool:
@@ -235,69 +310,74 @@ def find_prose(blocks: list[Block]) -> list[bool]:
     return [p and k for p, k in zip(prose, known)]
 
 
-def find_boilerplate(blocks: list[Block], prose: list[bool]) -> list[bool]:
+def find_boilerplate(blocks: list[Block], sections: list[Section], prose: list[bool]) -> list[bool]:
     """Whether each block lies in a marked section that does not hold the main text.
 
-    A form or named wrapper with more than half of the page's prose holds
-    it.  If hardly any text is left outside the others, as on pages with
-    each paragraph in a widget, the outermost of them hold it too.
+    A form or named wrapper holds it if no prose lies outside.  If hardly any
+    text is left outside the others, as on pages with each paragraph in a
+    widget, the outermost of them hold it too.
     """
-    held: Counter[int] = Counter()
+    held = [0] * len(sections)
     for b, p in zip(blocks, prose):
         if p and not b.settled:
-            held.update(dict.fromkeys((0, *b.sections), len(b.text)))
-    depths = [sum(2 * held[number] <= held[0] for _, number in b.marks) for b in blocks]
+            held[b.section.number] += len(b.text)
+    for s in reversed(sections[1:]):
+        held[s.parent.number] += held[s.number]
+    # Marks around each section, those that an article inside clears and the others.
+    depths = [(0, 0)] * len(sections)
+    for s in sections[1:]:
+        cleared, lasting = depths[s.parent.number]
+        cleared, lasting = cleared * ("form" not in s.clears), lasting * ("wrapper" not in s.clears)
+        counts = bool(s.mark) and not 0 < held[0] == held[s.number]
+        depths[s.number] = cleared + (counts and s.mark in ("form", "notice")), lasting + (counts and s.mark in ("beside", "wrapper"))
+    depth = [sum(depths[b.section.number]) for b in blocks]
     texts: Counter[int] = Counter()
-    for b, depth in zip(blocks, depths):
+    for b, d in zip(blocks, depth):
         if not b.settled and not b.links:
-            texts[depth] += len(b.text)
-    outside = least = 0
+            texts[d] += len(b.text)
+    outside, least, enough = 0, 0, LEAST * texts.total()
     for least in sorted(texts):
         outside += texts[least]
-        if outside >= LEAST * texts.total():
+        if outside >= enough:
             break
-    return [b.settled or depth > least for b, depth in zip(blocks, depths)]
+    return [b.settled or d > least for b, d in zip(blocks, depth)]
+
+
+def _nearest(blocks: list[Block], decided: list[bool | None], step: int) -> list[tuple[int, int, bool] | None]:
+    """For each block the sections in common with the decided one before it (after it for ``step`` -1), its distance and label."""
+    found: list[tuple[int, int, bool] | None] = [None] * len(blocks)
+    last = None
+    for i in range(len(blocks))[::step]:
+        if last is not None:
+            # Two blocks share the sections that all blocks from the one to the other share.
+            shared = min(last[0], blocks[i if step > 0 else i + 1].shared)
+            found[i] = last = (shared, last[1] + 1, last[2])
+        if decided[i] is not None:
+            last = (EVERY, 0, decided[i])
+    return found
 
 
-def classify(blocks: list[Block]) -> None:
+def classify(blocks: list[Block], sections: list[Section]) -> None:
     """Set ``content`` on every block in two passes; a page on which nothing is decided is all content."""
     prose = find_prose(blocks)
-    boilerplate = find_boilerplate(blocks, prose)
+    boilerplate = find_boilerplate(blocks, sections, prose)
     for b, p, spare in zip(blocks, prose, boilerplate):
-        if spare or b.links:
+        if spare or b.links or b.asks and not p:
             b.content = False
         elif p:
             b.content = True
-    decided = [None if spare else b.content for b, spare in zip(blocks, boilerplate)]
-    after: list[int | None] = [None] * len(blocks)
-    last = None
-    for i in range(len(blocks) - 1, -1, -1):
-        after[i] = last
-        last = i if decided[i] is not None else last
-    last = None
-    for i, b in enumerate(blocks):
-        if b.content is not None:
-            last = i if decided[i] is not None else last
-            continue
-        near = [j for j in (last, after[i]) if j is not None]
-        # Most sections in common, then fewest blocks between, then content.
-        best = min(near, default=None, key=lambda j: (-_common(b, blocks[j]), abs(i - j), not decided[j]))
-        b.content = True if best is None else decided[best]
-
-
-def _common(a: Block, b: Block) -> int:
-    n = 0
-    for x, y in zip(a.sections, b.sections):
-        if x != y:
-            break
-        n += 1
-    return n
+    decided = [None if spare or b.asks and not b.content else b.content for b, spare in zip(blocks, boilerplate)]
+    for b, *near in zip(blocks, _nearest(blocks, decided, 1), _nearest(blocks, decided, -1)):
+        if b.content is None:
+            # Most sections in common, then fewest blocks between, then content.
+            best = min(filter(None, near), default=(0, 0, True), key=lambda n: (-n[0], n[1], not n[2]))
+            b.content = best[2]
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, joined by a space; empty if there are none."""
-    blocks = page_blocks(html or "")
-    classify(blocks)
+    blocks, sections = page_blocks(html or "")
+    classify(blocks, sections)
     return " ".join(b.text for b in blocks if b.content)
 
 

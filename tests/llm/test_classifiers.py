@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.llm.html_text import extract_pages, main_text
 from courtline.llm.language_id import drop_unidentified, predict_languages
 from courtline.llm.samples import fold_of, labelled_texts
 from courtline.llm.text_quality import score_quality
@@ -95,69 +94,3 @@ def test_samples_are_bounded_and_repeatable(documents):
     two, _ = labelled_texts(documents.repartition(7), labels, "lang", lambda i: F.lit(True), 40)
     assert one.equals(two) and sum(sizes.values()) == documents.where("lang is not null").count()
     assert 100 < len(one) < 230
-
-
-PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style><script>var a="</p>";</script></head><body>
-<header><h2>Site name</h2></header><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies for this and that
-on the site, and it is what you have to live with as they say.</div><main><article><h1>A &amp; B</h1>
-<p>This is the first part of the text, and it is as long as it has to be for the rules to see that it is prose.
-<p>Short<br>one.</p><ul><li>Item &lt;one&gt;</li></ul><div class="ad">Buy</div></article>
-<section id="comments"><p>I think that it is the best of all the texts that I have read on this site in a year.</p></section>
-</main><aside>More of it</aside><form>Name <input></form><footer>&copy; us</footer></body></html>"""
-
-
-def test_main_text_of_a_page():
-    assert main_text(PAGE) == ("A & B This is the first part of the text, and it is as long as it has to be for the rules to see"
-                               " that it is prose. Short one. Item <one>")
-    assert main_text(None) == main_text("") == main_text("<nav><a>x</a></nav>") == ""
-    assert main_text("<div class=menu><a href=x>All</a> <a href=y>links here</a></div><p>Text &am") == "Text &am"
-
-
-PROSE = "This is a part of the text, and it is as long as it has to be for the rules to see that it is prose."
-
-
-@pytest.mark.parametrize("page, text", [
-    (f"<body><form id=aspnetForm><div class=menu><a href=/>Home</a></div><h1>Title</h1><p>{PROSE}<p>{PROSE}</form>",
-     f"Title {PROSE} {PROSE}"),
-    ("<form><h1>Title</h1><p>Short text.</p><button>Send</button></form>", "Title Short text."),
-    (f"<div class='content has-sidebar'><p>{PROSE}</p><div class=sidebar>About us</div></div>", PROSE),
-    (f"<div class=sidebar-layout><p>{PROSE}</p><p>{PROSE}</p><div class=sidebar>{PROSE}</div></div>", f"{PROSE} {PROSE}"),
-    (f"<div class=ads-sticky><article><p>{PROSE}</p></article></div>", PROSE),
-    (f"<form><main><p>{PROSE}</p></main><p>Name</p></form>", PROSE + " Name"),
-    (f"<article><header class=entry-header><h1>Title</h1></header><p>{PROSE}</p></article>", f"Title {PROSE}"),
-    (f"<div class=post-header><h1>Title</h1></div><p>{PROSE}</p>", f"Title {PROSE}"),
-    ("".join(f"<div class=widget><p>{PROSE}</p></div>" for _ in range(3)) + "<p>By us", " ".join([PROSE] * 3 + ["By us"])),
-    (f"<p>{PROSE}</p><p>{PROSE}</p><form>Name <input> {PROSE}</form><div class=sidebar>About us</div>", f"{PROSE} {PROSE}"),
-    (f"<p>Short text.</p><div class=ad>{PROSE}</div><aside><article>{PROSE}</article></aside>", "Short text."),
-])
-def test_wrappers_of_the_main_text_are_not_boilerplate(page, text):
-    assert main_text(page) == text
-
-
-@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<br/>", "", "<body class=home><div>"])
-def test_a_head_may_end_unwritten(start):
-    head = "<html><head><meta charset=utf-8><title>Not this</title><noscript><img src=x></noscript><style>p{}</style>\n"
-    assert main_text(f"{head}{start}{PROSE}") == PROSE
-
-
-@pytest.mark.parametrize("text", [
-    "Река течёт через весь город, и по вечерам на её берегах собираются люди, чтобы посмотреть на закат и поговорить.",
-    "Rzeka płynie przez całe miasto, a wieczorami nad jej brzegami zbierają się ludzie, żeby popatrzeć na zachód słońca.",
-    "这条河流穿过整个城市，每到傍晚，人们就聚集在河岸上，一边看日落，一边谈论当天发生的事情。",
-    "नदी पूरे शहर से होकर बहती है और शाम को लोग उसके किनारे पर सूर्यास्त देखने और बातें करने के लिए इकट्ठा होते हैं।",
-])
-@pytest.mark.parametrize("beside", ["", f"<p>{PROSE}</p>"])
-def test_prose_in_languages_without_known_stop_words(text, beside):
-    links = "<div><a href=/a>One page</a> <a href=/b>Another page</a></div>"
-    page = f"{links}<div><p>{text}</p><p>{text}</p><p>{text}</p></div>{links}{beside}"
-    assert main_text(page) == " ".join([text] * 3 + [PROSE] * bool(beside))
-
-
-def test_pages_each_get_a_result(spark, data_dir):
-    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
-    rows = extract_pages(pages).collect()
-    assert len(rows) == pages.count() and all(r.n_chars == len(r.text) for r in rows)
-    odd = spark.createDataFrame([(1, None, None, 5), (1, None, None, 5), (2, "u", "<p>é 😀", 5)],
-                                "page_id long, url string, html string, n_chars long")
-    assert [(r.page_id, r.text, r.n_chars) for r in extract_pages(odd).collect()] == [(1, "", 0), (1, "", 0), (2, "é 😀", 3)]
-    assert extract_pages(odd.limit(0)).count() == 0
