@@ -10,6 +10,7 @@ documents in groups of bounded size, so no document moves between tasks.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 # How a text is split before its bytes are merged; it belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern sees it, in runs long enough to exhaust its search (which fails from a million characters on).
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
 ROW_TOKENS = 2048
 GROUP_TOKENS = 1 << 21
 
@@ -73,11 +76,25 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return rows
 
 
-@lru_cache(maxsize=2)
-def byte_encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def byte_encoding(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """Encoding of a rank file, kept by each Python worker between tasks."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=merges, special_tokens={})
+
+
+def encode_text(ranks: bytes, text: str) -> list[int]:
+    """Token ids of a text of any length.
+
+    A long run of white space is one piece, but for its last character where
+    more text follows.  Such pieces are merged apart, which gives the same ids.
+    """
+    encode, ids, at = byte_encoding(ranks).encode_ordinary, [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 65536 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encode(text[at:run.start()]) + byte_encoding(ranks, "(?s).+").encode_ordinary(text[run.start():end])
+        at = end
+    return ids + encode(text[at:]) if at else encode(text)
 
 
 def position_ids(segment_ends: list[int], size: int = ROW_TOKENS) -> np.ndarray:
@@ -123,10 +140,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, row_tokens: int = ROW_TOKENS,
         return rows
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, group, held = byte_encoding(ranks).encode_ordinary, [], 0
+        group, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = np.array(encode(text), dtype="<i4")
+                ids = np.array(encode_text(ranks, text), dtype="<i4")
                 group.append((None if pd.isna(doc) else doc, ids))
                 held += len(ids)
                 if held >= group_tokens:

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from courtline.llm.sentencepiece_scan import PieceEncoder, combine
-from courtline.llm.token_packing import best_fit, byte_encoding, pack_documents, position_ids, read_ranks
+from courtline.llm.token_packing import best_fit, byte_encoding, encode_text, pack_documents, position_ids, read_ranks
 from courtline.llm.tokenized import decode_column, encode_documents, read_model
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -77,7 +77,9 @@ def test_best_fit_takes_the_least_room():
 def test_packed_documents_can_be_put_together_again(documents, odd_docs, no_docs):
     ranks = read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
     encoding = byte_encoding(ranks)
-    for docs in (documents, odd_docs.where("doc_id != 8")):
+    wide = odd_docs.sparkSession.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, "\r\n" * 1_000_000), (3, "\u2003 " * 600_000 + ".")],
+                                                 "doc_id long, text string")
+    for docs in (documents, odd_docs.where("doc_id != 8"), wide):
         parts = {}
         for r in pack_documents(docs, ranks, row_tokens=512, group_tokens=20_000).collect():
             ids = np.frombuffer(bytes(r.token_ids), dtype="<i4")
@@ -90,3 +92,18 @@ def test_packed_documents_can_be_put_together_again(documents, odd_docs, no_docs
         texts = {d: encoding.decode(np.concatenate([p for _, p in sorted(ps, key=lambda x: x[0])])) for d, ps in parts.items()}
         assert texts == {r.doc_id: r.text for r in docs.collect() if r.text}
     assert pack_documents(no_docs, ranks).count() == 0
+
+
+def test_long_white_space_has_the_ids_of_the_pattern():
+    ranks = read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    rng = random.Random(7)
+    for _ in range(30):
+        spaces = ["".join(rng.choice(" \n\t\u3000") for _ in range(9)) * rng.choice([1, 8_000, 9_000]) for _ in range(4)]
+        text = "".join(rng.choice(["word", "", ".", "it's", "\x1c"]) + s for s in spaces) + rng.choice(["", "end"])
+        assert encode_text(ranks, text) == byte_encoding(ranks).encode_ordinary(text)
+
+
+def test_repeated_rows_are_packed_each(odd_docs):
+    ranks = read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    rows = pack_documents(odd_docs.where("doc_id = 8"), ranks).collect()
+    assert sorted(d for r in rows for d in r.doc_ids) == [8, 8]
