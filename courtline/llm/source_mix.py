@@ -49,24 +49,26 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                seed: int = 20) -> DataFrame:
+                seed: int = 20, docs_per_part: int = DOCS_PER_PART) -> DataFrame:
     """``docs`` with a struct ``__mix``: ``size, source_size, target`` and ``copies``, the times the mix takes the row.
 
-    Documents run by size along their source, so long ones are spread evenly
-    over the draw.  A source is cut into cells by size class and by a hash of
-    the id; cells are summed first and each continues from the sum of those
-    before it, so no task holds a whole source.  Null texts have size 0, a
+    Documents run by size class along their source, so long ones are spread
+    evenly over the draw, and by a hash of the id within a class.  A source is
+    cut into cells along this order, by class and the leading bits of the
+    hash; cells are summed first and each continues from the sum of those
+    before it, so no task holds a whole source, and into how many cells it is
+    cut changes nothing.  Null texts have size 0, a
     null source is a source of its own, and repeated rows are separate
     documents that share the copies of the source like any others.  Column
     names that start with two underscores are reserved.
     """
-    parts = max(16, 1 << (docs.count() // DOCS_PER_PART).bit_length())
+    bits = max(4, (docs.count() // docs_per_part).bit_length())
     source = F.col("source").cast("string")
     sized = (docs.withColumn("__size", word_count(F.col("text")))
              .withColumn("__source", F.when(source.isNull(), F.lit("")).otherwise(F.concat(F.lit("="), source)))
              .withColumn("__class", F.floor(F.log2(F.col("__size") + 1) * 4).cast("int"))
              .withColumn("__hash", F.xxhash64("doc_id", F.lit(seed)))
-             .withColumn("__part", F.pmod("__hash", F.lit(parts)).cast("int")))
+             .withColumn("__part", F.shiftright("__hash", 64 - bits).cast("int")))
     cell = ["__source", "__class", "__part"]
     cells = reliable_checkpoint(sized.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.sum("__size").alias("words")))
     sources = (cells.groupBy("__source").agg(F.sum("words").alias("source_size"))
@@ -80,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
               .withColumn("__start", offset + F.coalesce(F.sum(F.col("n") * F.col("__each")).over(earlier), F.lit(0)))
               .select(*cell, F.col("source_size").alias("__total"), F.col("target").alias("__target"),
                       "__each", "__start"))
-    along = (Window.partitionBy(*cell).orderBy("__size", "__hash", "doc_id")
+    along = (Window.partitionBy(*cell).orderBy("__hash", "doc_id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (sized.join(starts, cell)
             .withColumn("__reached", F.col("__start") + F.sum("__each").over(along))

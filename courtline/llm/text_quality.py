@@ -33,8 +33,8 @@ class _Shapes(dict):
     """Shape of a word of character kinds, with runs of one kind cut to a single character."""
 
     def __missing__(self, word: bytes) -> bytes:
-        shape = _RUN.sub(rb"\1", word)[:12]
-        if len(self) < 100_000:
+        shape = _RUN.sub(rb"\1", word)
+        if len(self) < 100_000 and len(word) < 1000:
             self[word] = shape
         return shape
 

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.llm.host_rules import host_failure_rates, judge_documents
-from courtline.llm.source_mix import draw_mix, mixed_sizes
+from courtline.llm.source_mix import COPY, draw_mix, mixed_sizes
 
 
 def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -45,6 +46,35 @@ def test_mix_meets_its_targets(documents, odd_docs):
         assert sorted(map(str, rows)) == sorted(map(str, mixed_sizes(docs.repartition(5)).collect()))
 
 
+def test_the_number_of_cells_changes_no_draw(documents):
+    few, many = (sorted(mixed_sizes(documents, docs_per_part=n).collect()) for n in (1 << 20, 3))
+    assert few == many
+
+
+def plain_mix(docs):
+    """The mix of a table in one loop along each source."""
+    def signed_hash(*values):
+        return docs.sparkSession.range(1).select(F.xxhash64(*[F.lit(v) for v in values])).first()[0]
+
+    rows, sizes, drawn = defaultdict(list), Counter(), {}
+    for r in docs.select("doc_id", "source", "text", F.xxhash64("doc_id", F.lit(20)).alias("h")).collect():
+        size = len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
+        rows[r.source].append((int(math.log2(size + 1) * 4), r.h, r.doc_id, size))
+        sizes[r.source] += size
+    targets = plain_targets(sizes)
+    for source, found in rows.items():
+        each = int(targets[source] / sizes[source] * COPY)
+        at = signed_hash("" if source is None else f"={source}", 20) % COPY
+        for _, _, doc, size in sorted(found):
+            drawn[doc] = size * ((at + each) // COPY - at // COPY)
+            at += each
+    return drawn
+
+
+def test_draw_matches_one_loop_along_each_source(documents):
+    assert {r.doc_id: r.taken for r in mixed_sizes(documents).collect()} == plain_mix(documents)
+
+
 def test_drawn_documents_repeat_as_often_as_taken(documents, no_docs):
     docs = documents.withColumn("size", F.lit("own"))
     drawn = draw_mix(docs)
