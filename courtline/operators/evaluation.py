@@ -117,8 +117,9 @@ def roc_auc(scored: DataFrame, by: list[str], weight: str) -> DataFrame:
 def roc_curve(scored: DataFrame, by: list[str], weight: str, drop_intermediate: bool = True) -> DataFrame:
     """ROC points per group: origin first, then one point per distinct score, descending.
 
-    An interior point is dropped when the steps into and out of it both add
-    false positives only or both add true positives only.
+    An interior point is dropped when the steps into and out of it are equal:
+    they add the same number of false positives and of true positives.  A
+    rate is null where its class has no rows.
     """
     g = reliable_checkpoint(_by_score(scored, by, weight).withColumn("one", F.lit(1)))
     order = [F.col("probability").desc()]
@@ -129,10 +130,9 @@ def roc_curve(scored: DataFrame, by: list[str], weight: str, drop_intermediate:
     nxt = d.select(*by, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
     d = d.join(nxt, [*by, "idx"], "left").join(tot, by) if by else join_one_row(d.join(nxt, "idx", "left"), tot)
     interior = (F.col("idx") > 0) & (F.col("idx") < F.col("K") - 1)
-    fp_only = (F.col("pos") == 0) & (F.col("next_pos") == 0)
-    tp_only = (F.col("neg") == 0) & (F.col("next_neg") == 0)
+    same_step = F.col("pos").eqNullSafe(F.col("next_pos")) & F.col("neg").eqNullSafe(F.col("next_neg"))
     if drop_intermediate:
-        d = d.where(~(interior & F.coalesce(fp_only | tp_only, F.lit(False))))
+        d = d.where(~(interior & same_step))
     pts = d.select(*by, "probability", "one", "P", "N",
                    _rate(F.col("neg_before") + F.col("neg"), F.col("N")).alias("fpr"),
                    _rate(F.col("pos_before") + F.col("pos"), F.col("P")).alias("tpr"))
@@ -144,7 +144,7 @@ def roc_curve(scored: DataFrame, by: list[str], weight: str, drop_intermediate:
 
 
 def _rate(k: Column, n: Column) -> Column:
-    return F.when(n > 0, k.cast("double") / n).otherwise(F.lit(float("nan")))
+    return F.when(n > 0, k.cast("double") / n)
 
 
 def even_steps(spark, n: int, lo: float, hi: float, name: str) -> DataFrame:

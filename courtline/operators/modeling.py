@@ -1,14 +1,14 @@
-"""Penalised logistic win models fitted as grouped Spark aggregations.
+"""Penalised logistic win models over weighted distinct rows.
 
 The objective of every fit is the summed log loss plus half the squared
-coefficients, intercept unpenalised.  It is minimised with damped Newton
-steps where each step is one aggregation: rows are first collapsed to
-distinct (group, features, label) with a weight, then gradient and Hessian
-are summed per group (map-side partial aggregation, so a group with a large
-share of the rows is still spread over many tasks).  Only the per-group
-3x3 systems are solved in Python, vectorised with NumPy over all groups at
-once.  One implementation serves the whole-field fit (no group columns)
-and the per-player fits (grouped by player).
+coefficients, intercept unpenalised, minimised with damped Newton steps.
+Rows are first collapsed to distinct (group, features, label) with a weight.
+Models of the whole field take each step as one aggregation over these rows,
+several models together, and bring back one row of sums.  A model for each
+player is fitted whole in one grouped pass: percentages of one decimal and
+small counts leave a player few distinct rows, however many matches there
+are.  :func:`fit_logistic_jointly` takes the steps of all players together
+instead, as a second way to the same models.
 
 Rows are split 80/20 per class with exact quotas: each row gets a seeded
 hash, rows are ranked within (group, class) by the hash using distributed
@@ -37,7 +37,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ["first_serve_pctg", "double_faults"]
 ROW_COLS = ["player", "match_id", "first_serve_pctg", "double_faults", "win"]
-GROUP = "__g"
 EXPAND_CHUNK = 100_000
 HASH_RANGES = 1 << 14
 
@@ -211,65 +210,123 @@ def _update(pdf: pd.DataFrame, d: int, tol: float) -> pd.DataFrame:
     return out
 
 
+def _distinct_rows(rows: DataFrame, by: list[str], features: list[str], label: str, weight: str | None) -> DataFrame:
+    """Distinct rows ``by, __x0, __x1, .., __y`` with their summed weight ``__w``."""
+    w = F.col(weight) if weight else F.lit(1)
+    xs = [f"__x{i}" for i in range(len(features))]
+    return (rows.select(*by, *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)],
+                        F.col(label).cast("double").alias("__y"), w.cast("double").alias("__w"))
+            .where(F.col("__w") > 0).groupBy(*by, *xs, "__y").agg(F.sum("__w").alias("__w")))
+
+
 def fit_logistic(rows: DataFrame, by: list[str], features: list[str], label: str, weight: str | None = None,
                  max_iter: int = 100, tol: float = 1e-16) -> DataFrame:
-    """Fit one penalised logistic model per group of ``by``.
-
-    Minimises ``sum(w * logloss) + 0.5 * |coef|^2`` (intercept free) for
-    each group.  Rows are first collapsed to distinct (group, features,
-    label) with summed weights, so the work depends on distinct values, not
-    on the row count.  All groups take their Newton steps together, each
-    step one aggregation.  Returns ``by`` columns,
-    ``intercept``, ``coef`` (in ``features`` order), ``n_rows`` (total
-    weight) and ``iterations``.
+    """Fit one penalised logistic model per group of ``by``, or one over all rows where it is empty.
+
+    Minimises ``sum(w * logloss) + 0.5 * |coef|^2`` (intercept free).  The
+    work depends on distinct values, not on the row count.  Returns ``by``
+    columns, ``intercept``, ``coef`` (in ``features`` order), ``n_rows``
+    (total weight) and ``iterations``.
     """
-    w = F.col(weight) if weight else F.lit(1)
-    groups = list(by) or [GROUP]
-    base = rows if by else rows.withColumn(GROUP, F.lit(0))
-    d = len(features)
+    data = _distinct_rows(rows, by, features, label, weight)
+    if by:
+        return _fit_each_group(data, by, len(features), max_iter, tol)
+    x = [F.col(f"__x{i}") for i in range(len(features))]
+    fits = fit_models(reliable_checkpoint(data), {"all": (x, F.col("__w"))}, F.col("__y"), max_iter, tol)
+    return data.sparkSession.createDataFrame(
+        [(m["intercept"], m["coef"], m["n_rows"], m["iterations"]) for m in fits.values()],
+        "intercept double, coef array<double>, n_rows bigint, iterations int")
+
+
+def fit_logistic_jointly(rows: DataFrame, by: list[str], features: list[str], label: str, weight: str | None = None,
+                         max_iter: int = 100, tol: float = 1e-16) -> DataFrame:
+    """As :func:`fit_logistic` with groups, but all groups take their Newton steps together, each one aggregation.
+
+    No group is ever in one task, so groups may have any number of distinct rows.
+    """
+    data = reliable_checkpoint(_distinct_rows(rows, by, features, label, weight))
+    fits = _newton_steps(data, by, len(features), max_iter, tol)
+    return fits.withColumn("n_rows", F.col("n_rows").cast("bigint"))
+
+
+def minimise(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_iter: int = 100, tol: float = 1e-16) -> tuple[np.ndarray, int]:
+    """Intercept and coefficients of one model on rows held in memory, and the Newton steps taken."""
+    x = np.column_stack([np.ones(len(y)), x])
+    penalty = np.array([0.0, *[1.0] * (x.shape[1] - 1)])
+
+    def loss(beta: np.ndarray) -> float:
+        z = x @ beta
+        return float(w @ (np.logaddexp(0.0, z) - y * z) + 0.5 * penalty @ beta ** 2)
+
+    beta = np.zeros(x.shape[1])
+    now = loss(beta)
+    for steps in range(1, max_iter + 1):
+        p = 0.5 * (1.0 + np.tanh(0.5 * (x @ beta)))
+        gradient = x.T @ (w * (p - y)) + penalty * beta
+        hessian = (x * (w * p * (1.0 - p))[:, None]).T @ x + np.diag(penalty)
+        step = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+        if -gradient @ step <= tol * max(1.0, abs(now)):
+            break
+        share, after = 1.0, loss(beta + step)
+        while after > now + 1e-13 * abs(now) and share > 1e-12:
+            share /= 2.0
+            after = loss(beta + share * step)
+        beta, now = beta + share * step, after
+    return beta, steps
+
+
+def _fit_each_group(data: DataFrame, by: list[str], d: int, max_iter: int, tol: float) -> DataFrame:
     xs = [f"__x{i}" for i in range(d)]
-    data = (base.select(*groups, *[F.col(f).cast("double").alias(x) for f, x in zip(features, xs)],
-                        F.col(label).cast("double").alias("__y"), w.cast("double").alias("__w"))
-            .where(F.col("__w") > 0)
-            .groupBy(*groups, *xs, "__y").agg(F.sum("__w").alias("__w")))
-    data = reliable_checkpoint(data)
-    res = _newton_steps(data, groups, d, max_iter, tol) if by else _whole_field_steps(data, d, max_iter, tol)
-    res = res.withColumn("n_rows", F.col("n_rows").cast("bigint"))
-    return res
 
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        beta, steps = minimise(rows[xs].to_numpy(), rows["__y"].to_numpy(), rows["__w"].to_numpy(), max_iter, tol)
+        return rows[by].head(1).assign(intercept=beta[0], coef=[beta[1:]], n_rows=int(rows["__w"].sum()), iterations=steps)
+
+    kinds = ", ".join(f"`{c}` {data.schema[c].dataType.simpleString()}" for c in by)
+    return data.groupBy(*by).applyInPandas(fit, f"{kinds}, intercept double, coef array<double>, n_rows bigint, iterations int")
 
-def _step_sums(x: list[Column]) -> list[Column]:
-    """Loss, gradient and Hessian sums over rows with score ``__z`` and probability ``__p``."""
+
+def _step_sums(x: list[Column], y: Column, w: Column, z: Column, name: str = "") -> list[Column]:
+    """Loss, gradient and Hessian sums over rows with features ``x``, weight ``w`` and score ``z``."""
     k = len(x)
-    r = F.col("__w") * (F.col("__p") - F.col("__y"))
-    v = F.col("__w") * F.col("__p") * (F.lit(1.0) - F.col("__p"))
-    return [F.sum(F.col("__w") * (log1pexp(F.col("__z")) - F.col("__y") * F.col("__z"))).alias("__loss"),
-            *[F.sum(r * x[i]).alias(f"__g{i}") for i in range(k)],
-            *[F.sum(v * x[i] * x[m]).alias(f"__h{i}_{m}") for i in range(k) for m in range(i, k)]]
+    p = _sigmoid(z)
+    r = w * (p - y)
+    v = w * p * (F.lit(1.0) - p)
+    return [F.sum(w * (log1pexp(z) - y * z)).alias(f"{name}__loss"),
+            *[F.sum(r * x[i]).alias(f"{name}__g{i}") for i in range(k)],
+            *[F.sum(v * x[i] * x[m]).alias(f"{name}__h{i}_{m}") for i in range(k) for m in range(i, k)]]
 
 
-def _whole_field_steps(data: DataFrame, d: int, max_iter: int, tol: float) -> DataFrame:
-    """Newton steps for one model over all rows; each step brings back a single row of sums."""
-    k = d + 1
-    x = [F.lit(1.0)] + [F.col(f"__x{i}") for i in range(d)]
-    zero = [0.0] * k
-    schema = "intercept double, coef array<double>, n_rows double, iterations int"
-    n_rows = data.agg(F.sum("__w")).first()[0]
-    if n_rows is None:
-        return data.sparkSession.createDataFrame([], schema)
-    state = pd.DataFrame([{"beta": zero, "acc_beta": zero, "acc_obj": np.nan, "step": zero, "scale": 1.0,
-                           "done": False, "iters": 0}])
-    while not state["done"][0] and state["iters"][0] < max_iter:
-        beta = state["beta"][0]
-        scored = data.withColumn("__z", sum((F.lit(float(b)) * c for b, c in zip(beta, x)), F.lit(0.0)))
-        s = scored.withColumn("__p", _sigmoid(F.col("__z"))).agg(*_step_sums(x)).first()
-        pen = [0.0, *beta[1:]]
-        state["obj"] = s["__loss"] + 0.5 * sum(b * b for b in pen)
-        state["g"] = [[s[f"__g{i}"] + pen[i] for i in range(k)]]
-        state["h"] = [[s[f"__h{min(i, m)}_{max(i, m)}"] + float(i == m > 0) for i in range(k) for m in range(k)]]
-        state = _update(state, d, tol)
-    best = [float(b) for b in state["acc_beta"][0]]
-    return data.sparkSession.createDataFrame([(best[0], best[1:], float(n_rows), int(state["iters"][0]))], schema)
+def fit_models(data: DataFrame, models: dict[str, tuple[list[Column], Column]], y: Column,
+               max_iter: int = 100, tol: float = 1e-16) -> dict[str, dict]:
+    """Fit several models over all rows of ``data``, each given as its features and its weight.
+
+    All models take their Newton steps in the same pass, which brings back
+    one row of sums.  Models without any weight are left out.
+    """
+    totals = data.agg(*[F.sum(w.cast("double")).alias(name) for name, (_, w) in models.items()]).first()
+    states, sizes = {}, {name: len(x) + 1 for name, (x, _) in models.items()}
+    for name, k in sizes.items():
+        if totals[name]:
+            zero = [0.0] * k
+            states[name] = pd.DataFrame([{"beta": zero, "acc_beta": zero, "acc_obj": np.nan, "step": zero, "scale": 1.0,
+                                          "done": False, "iters": 0}])
+    while active := [n for n, s in states.items() if not s["done"][0] and s["iters"][0] < max_iter]:
+        sums = []
+        for name in active:
+            x, w = [F.lit(1.0), *[c.cast("double") for c in models[name][0]]], models[name][1].cast("double")
+            z = sum((F.lit(float(b)) * c for b, c in zip(states[name]["beta"][0], x)), F.lit(0.0))
+            sums += _step_sums(x, y.cast("double"), w, z, name)
+        s = data.agg(*sums).first()
+        for name in active:
+            k, state = sizes[name], states[name]
+            pen = [0.0, *state["beta"][0][1:]]
+            state["obj"] = s[f"{name}__loss"] + 0.5 * sum(b * b for b in pen)
+            state["g"] = [[s[f"{name}__g{i}"] + pen[i] for i in range(k)]]
+            state["h"] = [[s[f"{name}__h{min(i, m)}_{max(i, m)}"] + float(i == m > 0) for i in range(k) for m in range(k)]]
+            states[name] = _update(state, k - 1, tol)
+    return {name: {"intercept": float(s["acc_beta"][0][0]), "coef": [float(b) for b in s["acc_beta"][0][1:]],
+                   "n_rows": int(totals[name]), "iterations": int(s["iters"][0])} for name, s in states.items()}
 
 
 def _newton_steps(data: DataFrame, groups: list[str], d: int, max_iter: int, tol: float) -> DataFrame:
@@ -287,9 +344,7 @@ def _newton_steps(data: DataFrame, groups: list[str], d: int, max_iter: int, tol
         active = state.where(~F.col("done"))
         j = data.join(active.select(*groups, "beta"), groups)
         z = sum((F.col("beta")[i] * x[i] for i in range(k)), F.lit(0.0))
-        j = j.withColumn("__z", z).withColumn("__p", _sigmoid(F.col("__z")))
-        aggs = _step_sums(x)
-        s = j.groupBy(*groups).agg(*aggs)
+        s = j.groupBy(*groups).agg(*_step_sums(x, F.col("__y"), F.col("__w"), z))
         pen = [F.lit(0.0)] + [F.col("beta")[i] for i in range(1, k)]
         stats = active.join(s, groups).select(
             *groups, *[c for c in out_schema.names if c not in groups],

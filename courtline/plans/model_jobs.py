@@ -276,42 +276,20 @@ def decision_contours(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_evaluation_models(split: DataFrame, st: dict) -> dict:
-    """Fit the train-side model and the three all-row models in one grouped run.
-
-    Each model is one group of the same solver.  One-feature models get a
-    zero second feature, whose penalised coefficient is exactly 0, so each
-    group solves the same problem as a fit on its own features.
-    """
-    (m1, s1), (m2, s2) = st["first_serve_pctg"], st["double_faults"]
-    fs, dfl = F.col("first_serve_pctg").cast("double"), F.col("double_faults").cast("double")
-    zero = F.lit(0.0)
-
-    def problem(name, x1, x2, w):
-        return split.select(F.lit(name).alias("model"), x1.alias("x1"), x2.alias("x2"), "win", F.col(w).alias("w"))
-
-    rows = (problem("train", fs, dfl, "train_w")
-            .unionByName(problem("first_serve", fs, zero, "w"))
-            .unionByName(problem("double_faults", dfl, zero, "w"))
-            .unionByName(problem("standardized", (fs - F.lit(m1)) / F.lit(s1), (dfl - F.lit(m2)) / F.lit(s2), "w")))
-    fits = {r["model"]: r for r in md.fit_logistic(rows, ["model"], ["x1", "x2"], "win", weight="w").collect()}
-
-    def one(name, k):
-        r = fits[name]
-        return {"intercept": r["intercept"], "coef": list(r["coef"])[:k], "n_rows": r["n_rows"]}
-
-    std = one("standardized", 2)
-    scales = [s1, s2]
-    means = [m1, m2]
-    return {
-        "train": one("train", 2),
-        "first_serve": one("first_serve", 1),
-        "double_faults": one("double_faults", 1),
-        "standardized": {
-            "intercept_std": std["intercept"], "coef_std": std["coef"],
-            "coef_raw": [std["coef"][i] / scales[i] for i in range(2)],
-            "intercept_raw": std["intercept"] - sum(std["coef"][i] * means[i] / scales[i] for i in range(2)),
-        },
-    }
+    """Fit the train-side model and the three all-row models in the same passes over the rows."""
+    fs, faults = (F.col(c).cast("double") for c in md.FEATURES)
+    (m1, s1), (m2, s2) = (st[c] for c in md.FEATURES)
+    fits = md.fit_models(split, {
+        "train": ([fs, faults], F.col("train_w")),
+        "first_serve": ([fs], F.col("w")),
+        "double_faults": ([faults], F.col("w")),
+        "standardized": ([(fs - m1) / s1, (faults - m2) / s2], F.col("w")),
+    }, F.col("win"))
+    std = fits["standardized"]
+    raw = [c / s for c, s in zip(std["coef"], (s1, s2))]
+    fits["standardized"] = {"intercept_std": std["intercept"], "coef_std": std["coef"], "coef_raw": raw,
+                            "intercept_raw": std["intercept"] - raw[0] * m1 - raw[1] * m2}
+    return fits
 
 
 def evaluate_all_players(spark: SparkSession, base: str, out: str | None = None,
@@ -377,14 +355,41 @@ def fit_player_models(spark: SparkSession, base: str) -> DataFrame:
                     "intercept", "coef"))
 
 
-def fit_player_models_all_rows(spark: SparkSession, base: str) -> DataFrame:
+def _eligible_rows(spark: SparkSession, base: str) -> DataFrame:
     weighted = weighted_training(spark, base)
-    elig = eligibility(weighted)
-    ok = weighted.join(elig.where(F.col("status") == OK).select("player"), "player", "left_semi")
-    fits = md.fit_logistic(ok, ["player"], md.FEATURES, "win", weight="w")
+    return weighted.join(eligibility(weighted).where(F.col("status") == OK).select("player"), "player", "left_semi")
+
+
+def fit_player_models_all_rows(spark: SparkSession, base: str) -> DataFrame:
+    fits = md.fit_logistic(_eligible_rows(spark, base), ["player"], md.FEATURES, "win", weight="w")
     return fits.select("player", "n_rows", "intercept", "coef")
 
 
+def compare_fits(single: DataFrame, joint: DataFrame, allowed: float = 1e-5) -> DataFrame:
+    """Two fits of the same players side by side, with their largest difference and whether they agree.
+
+    A player that only one of them has is listed and does not agree.
+    """
+    def named(fits: DataFrame, name: str) -> DataFrame:
+        return fits.select("player", F.col("n_rows").alias(f"n_{name}"), F.col("intercept").alias(f"intercept_{name}"),
+                           F.col("coef").alias(f"coef_{name}"))
+
+    gaps = F.zip_with("coef_single", "coef_joint", lambda a, b: F.abs(a - b))
+    both = named(single, "single").join(named(joint, "joint"), "player", "full").withColumn(
+        "max_diff", F.greatest(F.abs(F.col("intercept_single") - F.col("intercept_joint")), F.array_max(gaps)))
+    agree = F.col("max_diff") <= allowed * F.greatest(F.lit(1.0), F.abs("intercept_single"))
+    return both.select("player", F.coalesce("n_single", "n_joint").alias("n_rows"), "intercept_single", "coef_single",
+                       "intercept_joint", "coef_joint", "max_diff",
+                       F.coalesce(agree & (F.col("n_single") == F.col("n_joint")), F.lit(False)).alias("agree"))
+
+
+def fit_player_models_distributed_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every eligible player's model by two separate ways: alone in one task, and in steps shared by all players."""
+    rows = reliable_checkpoint(_eligible_rows(spark, base))
+    return compare_fits(md.fit_logistic(rows, ["player"], md.FEATURES, "win", weight="w"),
+                        md.fit_logistic_jointly(rows, ["player"], md.FEATURES, "win", weight="w"))
+
+
 def evaluate_per_player(spark: SparkSession, base: str) -> DataFrame:
     return evaluate_players(weighted_training(spark, base))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import matches, points, scores, stats
+from courtline.operators import matches, points, ratings, scores, stats
 from courtline.session import scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
@@ -133,3 +133,8 @@ def break_points_saved(spark: SparkSession, base: str) -> DataFrame:
 
 def check_match_endings(spark: SparkSession, base: str) -> DataFrame:
     return scores.check_match_endings(read_table(spark, base, "scored_points"))
+
+
+def player_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings in which a win over a strong player counts for more."""
+    return ratings.player_ratings(match_summary(spark, base))

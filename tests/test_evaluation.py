@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators import evaluation as ev
 
@@ -37,6 +38,31 @@ def test_roc_and_auc(scored):
     assert (auc["n_pos"], auc["n_neg"]) == (3, 2)
 
 
+def plain_roc(rows):
+    """ROC points of (label, probability, weight) rows by the definition."""
+    scores = sorted({p for _, p, _ in rows}, reverse=True)
+    steps = [tuple(sum(w for y, p, w in rows if p == s and y == label) for label in (0, 1)) for s in scores]
+    total = [sum(k[i] for k in steps) for i in (0, 1)]
+    points, at = [(0.0, 0.0)], [0, 0]
+    for i, step in enumerate(steps):
+        at = [a + b for a, b in zip(at, step)]
+        if i in (0, len(steps) - 1) or step != steps[i + 1]:
+            points.append(tuple(a / n if n else None for a, n in zip(at, total)))
+    return points
+
+
+@pytest.mark.parametrize("steps", [
+    # Losses and wins at each score, from the highest.
+    [(1, 0), (1, 0), (2, 0), (0, 1), (0, 1), (0, 1), (0, 3), (1, 1)],
+    [(2, 1), (2, 1), (2, 1), (1, 2), (4, 2), (4, 2)],
+    [(1, 0), (1, 0), (1, 0)], [(0, 2), (0, 1)], [(1, 1)],
+])
+def test_only_points_between_equal_steps_are_dropped(spark, steps):
+    rows = [(y, 1 - i / 10, n) for i, step in enumerate(steps) for y, n in enumerate(step) if n]
+    scored = spark.createDataFrame(rows, "label int, probability double, w long").withColumn("predicted", F.lit(1))
+    assert [(r.fpr, r.tpr) for r in ev.roc_curve(scored, [], "w").orderBy("seq").collect()] == plain_roc(rows)
+
+
 def test_grouped_roc_matches_pairwise_auc(spark):
     import random
     rnd = random.Random(3)

@@ -122,3 +122,27 @@ def test_evaluation_models_fitted_together_equal_separate_fits(spark):
                        [tr["intercept"], *tr["coef"]], rtol=1e-9)
     assert np.allclose(together["standardized"]["coef_raw"], std["coef_raw"], rtol=1e-9)
     assert np.isclose(together["standardized"]["intercept_raw"], std["intercept_raw"], rtol=1e-9)
+
+
+def test_players_fitted_alone_and_together_agree_with_numpy(spark):
+    rows = sample_rows(60, 10) + sample_rows(25, 11, "B") + [("C", f"m{i}", 50.0, i % 3, True) for i in range(12)]
+    data = md.weighted_rows(rows_df(spark, rows))
+    for fit in (md.fit_logistic, md.fit_logistic_jointly):
+        got = {r["player"]: r for r in fit(data, ["player"], md.FEATURES, "win", weight="w").where("player != 'C'").collect()}
+        for player in ("A", "B"):
+            own = [r for r in rows if r[0] == player]
+            want = brute_force([[r[2] for r in own], [r[3] for r in own]], np.array([r[4] for r in own], float))
+            assert np.allclose([got[player]["intercept"], *got[player]["coef"]], want, rtol=1e-6)
+            assert got[player]["n_rows"] == len(own)
+
+
+def test_fits_that_differ_are_told(spark):
+    from courtline.plans import model_jobs
+
+    data = md.weighted_rows(rows_df(spark, sample_rows(40, 12) + sample_rows(40, 13, "B") + sample_rows(40, 14, "D")))
+    single = md.fit_logistic(data, ["player"], md.FEATURES, "win", weight="w")
+    joint = md.fit_logistic_jointly(data, ["player"], md.FEATURES, "win", weight="w")
+    spoilt = joint.where("player != 'D'").withColumn(
+        "intercept", F.col("intercept") + F.when(F.col("player") == "B", 0.01).otherwise(0.0))
+    assert {r["player"]: r["agree"] for r in model_jobs.compare_fits(single, joint).collect()} == {"A": True, "B": True, "D": True}
+    assert {r["player"]: r["agree"] for r in model_jobs.compare_fits(single, spoilt).collect()} == {"A": True, "B": False, "D": False}
