@@ -78,7 +78,12 @@ def assess_matches(clean: DataFrame, more: dict[str, Column] | None = None) -> D
     ``bad_match_id``/``bad_date``, ``no_winner``, ``no_service_points`` and
     ``same_players``.
     """
-    s = match_stats(clean, more).withColumn("p", match_ids.parse_match_id(F.col("match_id")))
+    return judge_stats(match_stats(clean, more), list(more or {}))
+
+
+def judge_stats(stats: DataFrame, more: list[str]) -> DataFrame:
+    """As :func:`assess_matches`, from the columns of :func:`match_stats` and the further columns ``more``."""
+    s = stats.withColumn("p", match_ids.parse_match_id(F.col("match_id")))
     lw = F.col("last_winner")
     has2 = F.coalesce(F.contains(lw, F.lit("2")), F.lit(False))
     has1 = F.coalesce(F.contains(lw, F.lit("1")), F.lit(False))
@@ -92,7 +97,7 @@ def assess_matches(clean: DataFrame, more: dict[str, Column] | None = None) -> D
         "match_id", reason.alias("reason"), "n_points",
         "p.match_date", "p.year", "p.tournament", "p.round", "p.player1", "p.player2",
         winner.alias("winner"), loser.alias("loser"),
-        *_side_measures("1"), *_side_measures("2"), *(more or {}),
+        *_side_measures("1"), *_side_measures("2"), *more,
     )
 
 

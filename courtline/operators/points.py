@@ -16,6 +16,17 @@ from courtline.operators.ranking import prefix_before
 from courtline.schemas import POINT_FIELDS
 
 
+def without_lets(raw: DataFrame) -> DataFrame:
+    """The point fields and load time of every row with a match id, lets removed from both serves."""
+    return raw.where(F.col("match_id").isNotNull()).select(
+        *[
+            notation.strip_lets(F.col(c)).alias(c) if c in ("first_serve", "second_serve") else F.col(c)
+            for c in POINT_FIELDS
+        ],
+        "loaded_at",
+    )
+
+
 def clean_points(raw: DataFrame) -> DataFrame:
     """Clean point table: lets removed, one row per distinct point.
 
@@ -25,14 +36,7 @@ def clean_points(raw: DataFrame) -> DataFrame:
     aggregates map-side first, so repeated copies collapse before the
     shuffle.
     """
-    stripped = raw.where(F.col("match_id").isNotNull()).select(
-        *[
-            notation.strip_lets(F.col(c)).alias(c) if c in ("first_serve", "second_serve") else F.col(c)
-            for c in POINT_FIELDS
-        ],
-        "loaded_at",
-    )
-    return stripped.groupBy(*POINT_FIELDS).agg(F.min("loaded_at").alias("first_loaded_at"))
+    return without_lets(raw).groupBy(*POINT_FIELDS).agg(F.min("loaded_at").alias("first_loaded_at"))
 
 
 def serve_flags(points: DataFrame) -> DataFrame:

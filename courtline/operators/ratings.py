@@ -72,7 +72,7 @@ def _solve(pairs: DataFrame, players: DataFrame, accuracy: float, most: int = 20
     return state.select("player", "r", "step")
 
 
-def player_ratings(matches: DataFrame, accuracy: float = 1e-9) -> DataFrame:
+def player_ratings(matches: DataFrame, accuracy: float = 1e-8) -> DataFrame:
     """``player, matches, wins, rating`` from ``winner, loser`` of every match.
 
     With a rating ``r`` each, the ratings minimise the sum of
