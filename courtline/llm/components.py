@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.spread import join_group_values
 from courtline.session import reliable_checkpoint
 
 
@@ -12,10 +13,10 @@ def _link_to_smallest(links: DataFrame, include_self: bool) -> DataFrame:
     """Link the ``b`` of every ``a`` to the smallest of them, and ``a`` too where ``include_self``."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
     if include_self:
-        return links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        return join_group_values(links, least, "a", spread_by="b").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b")))
     least = least.select("a", F.least("a", "m").alias("m"))
-    return links.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return join_group_values(links, least, "a", spread_by="b").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round first links the larger neighbours of every node to its
     smallest one, then the smaller neighbours, which at least halves long
-    chains.  Links are only ever grouped by node and summed up to a minimum.
+    chains.  Links are only ever grouped by node and summed up to a minimum,
+    and those of a node with many links are dealt over many tasks.
     Rounds are written out and end when nothing changes.
     """
     def directed(d: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.components import components
@@ -70,7 +70,7 @@ def fingerprint_column(shingle: int = 3) -> Callable[[Column], Column]:
 
 
 def _variants(prints: DataFrame) -> DataFrame:
-    """Each fingerprint 64 times, as ``key``: one bit left out of one segment."""
+    """Each fingerprint 64 times: one bit left out of one segment."""
     low = F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned("fp", 32)
     keys = [F.struct(F.lit(32 * s + i).alias("slot"), half.bitwiseAND(F.lit(0xFFFFFFFF ^ 1 << i)).alias("rest"))
@@ -106,8 +106,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    n = F.count(F.lit(1)).over(Window.partitionBy("slot", "rest"))
-    shared = reliable_checkpoint(_variants(prints).withColumn("n", n).where("n > 1"))
+    variants = _variants(prints)
+    # Counted apart and joined, so that no task holds all fingerprints of a crowded variant.
+    sizes = variants.groupBy("slot", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = reliable_checkpoint(variants.join(reliable_checkpoint(sizes), ["slot", "rest"]))
     some = shared.where(F.col("n") <= crowded).drop("n")
     x, y = some.alias("x"), some.alias("y")
     # Equal segments meet in all 32 variants; only the first of them counts.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtline.llm.components import components
 from courtline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from courtline.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
+from courtline.llm.spread import SHARES, join_group_values
 
 
 def spaced(text):
@@ -117,3 +118,13 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 200 + i) for i in range(50)] + [(7, 7), (300, 299)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {i: 100 for i in [100, *range(200, 250)]} | {299: 299, 300: 299}
+
+
+def test_a_node_with_many_links_is_dealt_over_many_tasks(spark):
+    star = spark.range(1, 20_001).select((F.col("id") * 7).alias("a"), F.lit(3).cast("bigint").alias("b"))
+    found = components(star.unionByName(spark.createDataFrame([(3, 1), (7, 14)], "a long, b long")))
+    assert found.where("component = 1").count() == found.count() == 20_002
+    links = star.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    joined = join_group_values(links, links.groupBy("a").agg(F.min("b").alias("m")), "a", spread_by="b")
+    shares = joined.groupBy(F.pmod(F.xxhash64("b"), F.lit(SHARES))).count().agg(F.max("count"), F.count("count")).first()
+    assert shares[0] < 500 and shares[1] == SHARES
