@@ -207,9 +207,12 @@ def drop_unidentified(docs: DataFrame, learn_from: Callable[[Column], Column] =
     """The documents, all columns kept, whose language is recognised.
 
     A document goes when its text is null, has no letter, or has too few of
-    the letter triples of the learned language that is nearest to it.
+    the letter triples of the learned language that is nearest to it.  If no
+    text has a language to learn from, nothing can be told and all stay.
     """
     sample = language_sample(docs, learn_from, per_language)
+    if not sample["text"].map(has_letter).any():
+        return docs
     model, known = fit_language_model(sample), learn_triples(sample)
 
     @F.pandas_udf("boolean")

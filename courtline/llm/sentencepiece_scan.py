@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of texts of any length.
 
-The pieces of a text are found by looking at whole texts word by word.  A
-giant text is cut into chunks that are encoded side by side.  Where a cut
+Texts go to the model whole.  A giant text is cut into chunks that are
+encoded side by side.  Where a cut
 falls between words, no piece can cross it.  Where it falls within a run of
 characters without spaces, the piece at the cut is open: it is one of the
 few vocabulary pieces that lie there.  Each chunk then gives a transfer
@@ -17,18 +17,14 @@ the same two pieces.  So 0 and minus infinity are all the weights needed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import chain
 from operator import or_
 
 import numpy as np
 import sentencepiece
 
 MARK = "▁"
-_WORD = re.compile(r" +[^ ]+| +")
-_KEPT_WORDS = 100_000
 
 # A piece at a cut, by its first and its end position.
 Span = tuple[int, int]
@@ -51,29 +47,17 @@ class PieceEncoder:
                        if not (p.is_control(i) or p.is_unknown(i) or p.is_byte(i))}
         if any(MARK in x.lstrip(MARK) for x in self.pieces):
             raise ValueError("the model has pieces that span words")
+        if any(p.get_score(i) % 1 for i in range(p.get_piece_size())):
+            raise ValueError("only byte-pair models, whose scores are whole ranks, are supported")
         self.longest = max(map(len, self.pieces))
-        self.words = {" ": [p.piece_to_id(MARK)]}
         self._fits = lru_cache(1 << 16)(self._fits_now)
 
-    def encode_words(self, spaced: list[str]) -> list[list[int]]:
-        """Ids of texts that start with a space; each word is encoded once and kept."""
-        cut = [_WORD.findall(t) for t in spaced]
-        missing = list({w for w in chain.from_iterable(cut) if w not in self.words})
-        found = dict(zip(missing, self.processor.encode([w[1:] for w in missing])))
-        known = self.words
-        if len(known) + len(found) <= _KEPT_WORDS:
-            known.update(found)
-        else:
-            known = {w: known[w] for w in set(chain.from_iterable(cut)) if w in known} | found
-            self.words = {" ": self.words[" "]} | (found if len(found) < _KEPT_WORDS else {})
-        return [list(chain.from_iterable(map(known.__getitem__, ws))) for ws in cut]
-
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of whole texts; none for a null or empty text."""
-        return self.encode_words([f" {t.replace(MARK, ' ')}" if t else "" for t in texts])
+        return self.processor.encode([t or "" for t in texts], num_threads=1)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.processor.decode(ids)
+        return self.processor.decode(ids, num_threads=1)
 
     def part(self, text: str, out_type=int) -> list:
         """Pieces of a stretch from within a text, which starts with a space or not."""

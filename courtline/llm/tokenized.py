@@ -88,7 +88,7 @@ def _encode_giants(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame
                 begin = first[r.came][0] if first else r.start
                 done = len(pieces.part(r.part[slice(*first[r.came])])) if first else 0
                 part = r.part[begin:last[r.goes][1] if last else r.end]
-                ids.append((pieces.encode_words([part])[0] if part[:1] == " " else pieces.part(part))[done:])
+                ids.append((pieces.encode([part[1:]])[0] if part[:1] == " " else pieces.part(part))[done:])
             yield batch[["doc_id", "row", "print", "k"]].assign(ids=ids)
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("print"), "text")

@@ -37,6 +37,8 @@ def test_only_texts_without_a_language_are_dropped(documents, odd_docs):
     left = drop_unidentified(odd_docs)
     assert left.columns == odd_docs.columns
     assert odd_docs.count() - left.count() == 4
+    assert drop_unidentified(odd_docs.withColumn("lang", F.lit(None).cast("string"))).count() == odd_docs.count()
+    assert drop_unidentified(odd_docs.limit(0)).count() == 0
 
 
 def test_texts_in_languages_not_learned_are_dropped(spark, documents):

@@ -51,12 +51,10 @@ def test_transfer_matrices_combine_in_any_order():
     assert np.array_equal(combine(combine(a, b), c), combine(a, combine(b, c)))
 
 
-def test_kept_words_stay_bounded(model, monkeypatch):
-    monkeypatch.setattr("courtline.llm.sentencepiece_scan._KEPT_WORDS", 50)
-    pieces = PieceEncoder(model)
-    texts = [" ".join(f"w{i * j}" for j in range(40)) for i in range(20)]
-    assert [pieces.encode([t])[0] for t in texts] == pieces.processor.encode(texts)
-    assert len(pieces.words) <= 60
+def test_models_of_another_kind_are_refused(model, monkeypatch):
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "get_score", lambda self, i: -i / 7)
+    with pytest.raises(ValueError, match="byte-pair"):
+        PieceEncoder(model)
 
 
 def test_best_fit_takes_the_least_room():
