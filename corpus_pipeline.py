@@ -19,27 +19,40 @@ from courtline.session import reliable_checkpoint
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be recognised."""
+    """Documents in a language that can be recognised.
+
+    Null texts and texts without a letter go.  If no document has a language
+    to learn from, all stay.
+    """
     return drop_unidentified(docs)
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, white space aside: the one with the smallest id.
+
+    Documents without an id stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Documents without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the proportions wanted of their sources, some of them more than once."""
+    """The documents in the proportions wanted of their sources, some of them more than once.
+
+    Documents without a source form a source of their own.
+    """
     return draw_mix(docs)
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of every document of the mix."""
+    """SentencePiece ids of every document of the mix, repeats included; other columns go."""
     return encode_documents(docs, read_model(tokenizer_file(PIECE_MODEL)))
 
 
