@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import components
@@ -69,13 +69,25 @@ def fingerprint_column(shingle: int = 3) -> Callable[[Column], Column]:
     return run
 
 
-def _variants(prints: DataFrame) -> DataFrame:
-    """Each fingerprint 64 times: one bit left out of one segment."""
+def _halves(prints: DataFrame) -> DataFrame:
+    """Each fingerprint twice, with one of its segments as ``half``; those of the second have bit 32 set."""
     low = F.col("fp").bitwiseAND(F.lit(0xFFFFFFFF))
-    high = F.shiftrightunsigned("fp", 32)
-    keys = [F.struct(F.lit(32 * s + i).alias("slot"), half.bitwiseAND(F.lit(0xFFFFFFFF ^ 1 << i)).alias("rest"))
-            for s, half in enumerate((low, high)) for i in range(32)]
-    return prints.select("fp", "id", F.explode(F.array(*keys)).alias("key")).select("fp", "id", "key.slot", "key.rest")
+    high = F.shiftrightunsigned("fp", 32).bitwiseOR(F.lit(1 << 32))
+    return prints.select("fp", "id", F.explode(F.array(low, high)).alias("half"))
+
+
+def _variants(halves: DataFrame) -> DataFrame:
+    """Each segment 32 times, as ``slot`` and ``rest``: one bit left out."""
+    first = F.shiftright("half", 32).cast("int") * 32
+    keys = [F.struct((first + i).alias("slot"), F.col("half").bitwiseAND(F.lit(0x1FFFFFFFF ^ 1 << i)).alias("rest"))
+            for i in range(32)]
+    return halves.select("fp", "id", F.inline(F.array(*keys)))
+
+
+def _beside(halves: DataFrame) -> DataFrame:
+    """The given segments and all that differ from one of them in a single bit."""
+    masks = F.array(F.lit(0).cast("bigint"), *[F.lit(1 << i).cast("bigint") for i in range(32)])
+    return halves.select(F.explode(masks).alias("mask"), "half").select(F.col("half").bitwiseXOR(F.col("mask")).alias("half")).distinct()
 
 
 def _crowd_links(crowd: DataFrame, max_bits: int) -> DataFrame:
@@ -100,17 +112,24 @@ def _near(x: Column, y: Column, max_bits: int) -> Column:
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` between the ids of different fingerprints (``fp, id``) within ``max_bits`` (0 to 2).
 
-    Fingerprints that share a variant are paired.  A variant shared by more
-    than ``crowded`` fingerprints is searched with two bits left out instead,
+    Fingerprints that share a variant are paired.  A variant is shared by the
+    fingerprints of two segments at most, which differ in the bit left out.
+    So if no segment is common to more than half of ``crowded`` fingerprints,
+    no variant is crowded.  Fingerprints with a more common segment, or one
+    beside it, are searched with two bits left out of the whole instead,
     which finds the same links.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    variants = _variants(prints)
-    # Counted apart and joined, so that no task holds all fingerprints of a crowded variant.
-    sizes = variants.groupBy("slot", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = reliable_checkpoint(variants.join(reliable_checkpoint(sizes), ["slot", "rest"]))
-    some = shared.where(F.col("n") <= crowded).drop("n")
+    halves = _halves(prints)
+    common = reliable_checkpoint(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n"))
+                                 .where(F.col("n") > crowded // 2).select("half"))
+    crowd = None
+    if not common.isEmpty():
+        crowd = join_group_values(halves, _beside(common), "half", spread_by="fp").select("fp", "id").distinct()
+        halves = halves.join(common, "half", "left_anti")
+    n = F.count(F.lit(1)).over(Window.partitionBy("slot", "rest"))
+    some = reliable_checkpoint(_variants(halves).withColumn("n", n).where("n > 1").drop("n"))
     x, y = some.alias("x"), some.alias("y")
     # Equal segments meet in all 32 variants; only the first of them counts.
     segment = F.shiftrightunsigned(F.col("x.fp").bitwiseXOR(F.col("y.fp")), 0)
@@ -119,8 +138,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
                    & (F.col("x.fp") < F.col("y.fp")) & _near(F.col("x.fp"), F.col("y.fp"), max_bits)
                    & ((half != 0) | (F.col("x.slot") % 32 == 0)))
     links = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    crowd = shared.where(F.col("n") > crowded).select("fp", "id").distinct()
-    return links.unionByName(_crowd_links(crowd, max_bits)).distinct()
+    if crowd is not None:
+        links = links.unionByName(_crowd_links(crowd, max_bits))
+    return links.distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
