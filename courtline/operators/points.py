@@ -7,7 +7,7 @@ gather a whole table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import match_ids, notation
@@ -194,6 +194,12 @@ def late_points(clean: DataFrame) -> DataFrame:
 SHOT_LETTERS = "fbrsvzuylmhijkopqt"
 
 
+def shot_tokens() -> Column:
+    """The shots of a point in order, each with all that is noted about it."""
+    rally = F.substring(F.coalesce(F.col("second_serve"), F.col("first_serve")), 2, 1 << 30)
+    return F.regexp_extract_all(rally, F.lit(f"[{SHOT_LETTERS}][^{SHOT_LETTERS}]*"), 0)
+
+
 def rally_shots(points: DataFrame) -> DataFrame:
     """One row per rally shot with its type, direction, depth, modifier, ending, error.
 
@@ -201,15 +207,11 @@ def rally_shots(points: DataFrame) -> DataFrame:
     leading direction character.  A shot is a shot letter plus everything up
     to the next one; text before the first letter belongs to no shot.
     """
-    letters = SHOT_LETTERS
-    rally = F.substring(F.coalesce(F.col("second_serve"), F.col("first_serve")), 2, 1 << 30)
-    tokens = F.regexp_extract_all(rally, F.lit(f"[{letters}][^{letters}]*"), 0)
-
     def first_of(chars: str):
         cls = "".join("\\" + ch if ch in "^-]\\" else ch for ch in chars)
         return F.nullif(F.regexp_extract(F.col("tok"), f"[{cls}]", 0), F.lit(""))
 
-    return (points.select("match_id", "pt", F.posexplode(tokens).alias("pos", "tok"))
+    return (points.select("match_id", "pt", F.posexplode(shot_tokens()).alias("pos", "tok"))
             .select("match_id", "pt",
                     (F.col("pos") + 1).cast("int").alias("shot_no"),
                     F.substring("tok", 1, 1).alias("shot"),

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import matches, points, ratings, scores, stats
-from courtline.session import scratch_path
+from courtline.operators import form, matches, patterns, points, ratings, scores, stats, win_chance
+from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
 
@@ -138,3 +138,18 @@ def check_match_endings(spark: SparkSession, base: str) -> DataFrame:
 def player_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Ratings in which a win over a strong player counts for more."""
     return ratings.player_ratings(match_summary(spark, base))
+
+
+def player_form_before_match(spark: SparkSession, base: str) -> DataFrame:
+    """How both players of every match had served and fared in the year before it."""
+    return form.player_form(reliable_checkpoint(match_summary(spark, base)))
+
+
+def frequent_rally_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Shot sequences found in at least one in a thousand rallies, and how often they win the point."""
+    return patterns.frequent_patterns(load_clean_points(spark, base))
+
+
+def win_chance_by_score(spark: SparkSession, base: str) -> DataFrame:
+    """The server's chance to win the match at every score played, and what the next point is worth."""
+    return win_chance.win_chance_by_score(read_table(spark, base, "scored_points"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import features, history, matches, points, search, tables
+from courtline.operators import changes, features, history, matches, points, search, tables
 from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import (
     parse_points_csv, read_player_match_csv, read_table, write_parquet, write_player_match_csv,
@@ -140,6 +140,14 @@ def merge_duplicate_players(spark: SparkSession, base: str, out: str | None = No
     return spark.read.parquet(f"{out}/matches")
 
 
+def match_table_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """What joining and merging a second store changed in the match table, written as a table of its own."""
+    out = out or scratch_path(spark, "match-changes")
+    new = merge_duplicate_players(spark, base, f"{out}/merge")
+    write_parquet(changes.table_changes(read_table(spark, base, "match_store"), new), f"{out}/changes")
+    return spark.read.parquet(f"{out}/changes")
+
+
 def match_store_duplicate_keys(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load the point log into stored matches that repeat keys; afterwards each key has one row.
 
