@@ -191,6 +191,11 @@ def search_players(spark: SparkSession, base: str) -> DataFrame:
     return search.search_players(read_table(spark, base, "search_log"), read_table(spark, base, "player_store"))
 
 
+def search_players_misspelt(spark: SparkSession, base: str) -> DataFrame:
+    """Suggestions for every logged search that finds nobody."""
+    return search.search_players_misspelt(read_table(spark, base, "search_log"), read_table(spark, base, "player_store"))
+
+
 def player_histories(spark: SparkSession, base: str) -> DataFrame:
     return history.player_histories(read_table(spark, base, "match_features"))
 
