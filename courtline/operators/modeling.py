@@ -298,14 +298,16 @@ def _step_sums(x: list[Column], y: Column, w: Column, z: Column, name: str = "")
 
 
 def fit_models(data: DataFrame, models: dict[str, tuple[list[Column], Column]], y: Column,
-               max_iter: int = 100, tol: float = 1e-16) -> dict[str, dict]:
+               max_iter: int = 100, tol: float = 1e-16, intercept: bool = True) -> dict[str, dict]:
     """Fit several models over all rows of ``data``, each given as its features and its weight.
 
     All models take their Newton steps in the same pass, which brings back
-    one row of sums.  Models without any weight are left out.
+    one row of sums.  Models without any weight are left out.  Without
+    ``intercept`` it is 0 in every model.
     """
+    free = int(intercept)
     totals = data.agg(*[F.sum(w.cast("double")).alias(name) for name, (_, w) in models.items()]).first()
-    states, sizes = {}, {name: len(x) + 1 for name, (x, _) in models.items()}
+    states, sizes = {}, {name: len(x) + free for name, (x, _) in models.items()}
     for name, k in sizes.items():
         if totals[name]:
             zero = [0.0] * k
@@ -314,18 +316,18 @@ def fit_models(data: DataFrame, models: dict[str, tuple[list[Column], Column]],
     while active := [n for n, s in states.items() if not s["done"][0] and s["iters"][0] < max_iter]:
         sums = []
         for name in active:
-            x, w = [F.lit(1.0), *[c.cast("double") for c in models[name][0]]], models[name][1].cast("double")
+            x, w = [*[F.lit(1.0)] * free, *[c.cast("double") for c in models[name][0]]], models[name][1].cast("double")
             z = sum((F.lit(float(b)) * c for b, c in zip(states[name]["beta"][0], x)), F.lit(0.0))
             sums += _step_sums(x, y.cast("double"), w, z, name)
         s = data.agg(*sums).first()
         for name in active:
             k, state = sizes[name], states[name]
-            pen = [0.0, *state["beta"][0][1:]]
+            pen = [*[0.0] * free, *state["beta"][0][free:]]
             state["obj"] = s[f"{name}__loss"] + 0.5 * sum(b * b for b in pen)
             state["g"] = [[s[f"{name}__g{i}"] + pen[i] for i in range(k)]]
-            state["h"] = [[s[f"{name}__h{min(i, m)}_{max(i, m)}"] + float(i == m > 0) for i in range(k) for m in range(k)]]
+            state["h"] = [[s[f"{name}__h{min(i, m)}_{max(i, m)}"] + float(i == m >= free) for i in range(k) for m in range(k)]]
             states[name] = _update(state, k - 1, tol)
-    return {name: {"intercept": float(s["acc_beta"][0][0]), "coef": [float(b) for b in s["acc_beta"][0][1:]],
+    return {name: {"intercept": float(s["acc_beta"][0][0]) if free else 0.0, "coef": [float(b) for b in s["acc_beta"][0][free:]],
                    "n_rows": int(totals[name]), "iterations": int(s["iters"][0])} for name, s in states.items()}
 
 

@@ -19,6 +19,7 @@ from courtline.functions.frames import join_one_row
 from courtline.operators import evaluation as ev
 from courtline.operators import features as feat
 from courtline.operators import modeling as md
+from courtline.operators import strengths
 from courtline.plans.table_jobs import export_player_match_features
 from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import read_player_match_csv, read_table, write_parquet
@@ -479,3 +480,8 @@ def backtest_by_year(spark: SparkSession, base: str) -> DataFrame:
     return (years.join(fits, "year", "left").join(measures, "year", "left")
             .join(ev.roc_auc(scored, ["year"], "w").select("year", "auc"), "year", "left")
             .select("year", "n_train", "n_test", "intercept", "coef", "accuracy", "log_loss", "auc"))
+
+
+def serve_effect_given_strength(spark: SparkSession, base: str) -> DataFrame:
+    """What serving adds to the chance of winning once every player has a strength of its own."""
+    return strengths.serve_effect_given_strength(training_rows(spark, base))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import form, matches, patterns, points, ratings, scores, stats, win_chance
+from courtline.operators import forecast, form, matches, patterns, points, ratings, scores, stats, win_chance
 from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
@@ -153,3 +153,8 @@ def frequent_rally_patterns(spark: SparkSession, base: str) -> DataFrame:
 def win_chance_by_score(spark: SparkSession, base: str) -> DataFrame:
     """The server's chance to win the match at every score played, and what the next point is worth."""
     return win_chance.win_chance_by_score(read_table(spark, base, "scored_points"))
+
+
+def forecast_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Chances of every match from the form of its players, by models of earlier years."""
+    return forecast.forecast_matches(reliable_checkpoint(match_summary(spark, base)))
