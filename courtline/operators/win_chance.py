@@ -103,6 +103,16 @@ def _possible():
     return s.between(0, 1) & r.between(0, 1) & (F.least(a, b) >= 0) & open_set & F.when((a == 6) & (b == 6), tiebreak).otherwise(game)
 
 
+def used_points(scored: DataFrame) -> DataFrame:
+    """Points with the score as their server sees it: known server and winner, possible score, usable match id."""
+    served = F.col("server") == "1"
+    sides = {name: F.when(served, F.col(f"{x}{a}")).otherwise(F.col(f"{x}{b}")).try_cast("int")
+             for name, x, a, b in zip(SCORE, ("set", "set", "gm", "gm"), (1, 2, 1, 2), (2, 1, 2, 1))}
+    usable = match_ids.parse_match_id(F.col("match_id"))["status"] == match_ids.OK
+    known = F.col("server").isin("1", "2") & F.col("point_winner").isin("1", "2")
+    return scored.where(known & usable).withColumns(sides).where(_possible())
+
+
 def win_chance_by_score(scored: DataFrame) -> DataFrame:
     """One row per score that was played: how often, and the server's chance now and after this point.
 
@@ -110,13 +120,8 @@ def win_chance_by_score(scored: DataFrame) -> DataFrame:
     an impossible score or an unusable match id are left out.  The chance to
     win a point on serve is that of all points used.
     """
-    served = F.col("server") == "1"
-    sides = [F.when(served, F.col(f"{x}{a}")).otherwise(F.col(f"{x}{b}")).try_cast("int").alias(name)
-             for name, x, a, b in zip(SCORE, ("set", "set", "gm", "gm"), (1, 2, 1, 2), (2, 1, 2, 1))]
-    points = scored.where(F.col("server").isin("1", "2") & F.col("point_winner").isin("1", "2")).distinct()
-    usable = match_ids.parse_match_id(F.col("match_id"))["status"] == match_ids.OK
-    played = (points.where(usable).select(*sides, "pts", (F.col("server") == F.col("point_winner")).alias("held"))
-              .where(_possible()).groupBy(*SCORE).agg(F.count(F.lit(1)).alias("n_points"), F.count_if("held").alias("held")))
+    held = F.count_if(F.col("server") == F.col("point_winner")).alias("held")
+    played = used_points(scored.distinct()).groupBy(*SCORE).agg(F.count(F.lit(1)).alias("n_points"), held)
     total = F.sum("held").over(Window.partitionBy()) / F.sum("n_points").over(Window.partitionBy())
 
     @F.pandas_udf("chance double, chance_if_won double, chance_if_lost double")
