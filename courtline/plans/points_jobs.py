@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import forecast, form, matches, patterns, points, ratings, scores, stats, win_chance
+from courtline.operators import forecast, form, matches, patterns, points, ratings, restoration, scores, stats, win_chance
 from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
@@ -158,3 +158,15 @@ def win_chance_by_score(spark: SparkSession, base: str) -> DataFrame:
 def forecast_matches(spark: SparkSession, base: str) -> DataFrame:
     """Chances of every match from the form of its players, by models of earlier years."""
     return forecast.forecast_matches(reliable_checkpoint(match_summary(spark, base)))
+
+
+def restore_point_values(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Scored points with lost values restored.
+
+    The rows of matches that cannot have been played as charted are written
+    unchanged to ``set_aside`` in ``out`` (by default a new folder below the
+    checkpoint folder).
+    """
+    restored, aside = restoration.restore_points(read_table(spark, base, "scored_points"))
+    write_parquet(aside, f"{out or scratch_path(spark, 'restored-points')}/set_aside")
+    return restored
