@@ -107,6 +107,22 @@ def tournament_year_serve_stats(summary: DataFrame) -> DataFrame:
                  F.sum("double_faults").alias("double_faults")))
 
 
+def serve_stats_rollup(summary: DataFrame) -> DataFrame:
+    """Serve measures of every player by tournament and year, by each of them, and overall, in one pass.
+
+    ``level`` names the columns that a row is about; the others are null.
+    """
+    by = ["player", "tournament", "year"]
+    levels = [by, ["player", "year"], ["player", "tournament"], ["player"], ["tournament", "year"], ["tournament"], ["year"], []]
+    about = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    return (player_entries(summary).groupingSets([[F.col(c) for c in level] for level in levels], *by)
+            .agg(about.alias("level"), F.count(F.lit(1)).alias("entries"), F.count_if("win").alias("wins"),
+                 mean_of_tenths("first_serve_pctg").alias("avg_first_serve_pctg"),
+                 mean_of_tenths("second_serve_pctg").alias("avg_second_serve_pctg"),
+                 F.sum("double_faults").alias("double_faults"))
+            .select("level", *by, "entries", "wins", "avg_first_serve_pctg", "avg_second_serve_pctg", "double_faults"))
+
+
 def _served_by_player(clean: DataFrame, counts: dict[str, Column], receiver: bool = False) -> DataFrame:
     """Per player of a usable match, how many points served meet each condition of ``counts``.
 

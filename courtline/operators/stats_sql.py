@@ -120,3 +120,12 @@ SELECT player, count(*) AS received,
        CAST(count(*) FILTER (WHERE ff AND won) AS DOUBLE) / nullif(count(*) FILTER (WHERE ff), 0) AS second_won_pct
 FROM rp GROUP BY player
 """
+
+# Every level is its own aggregation here.
+SERVE_STATS_ROLLUP = _ENTRIES + " UNION ALL ".join(f"""
+SELECT '{", ".join(level)}' AS level, {", ".join(c if c in level else f"NULL AS {c}" for c in ("player", "tournament", "year"))},
+       count(*) AS entries, count(*) FILTER (win) AS wins, CAST(sum(CAST(fs AS DECIMAL(38,1))) AS DOUBLE) / count(fs) AS avg_first_serve_pctg,
+       CAST(sum(CAST(ss AS DECIMAL(38,1))) AS DOUBLE) / count(ss) AS avg_second_serve_pctg, sum(df) AS double_faults
+FROM entries GROUP BY {", ".join(level) or "()"}
+""" for level in (["player", "tournament", "year"], ["player", "year"], ["player", "tournament"], ["player"],
+                  ["tournament", "year"], ["tournament"], ["year"], []))

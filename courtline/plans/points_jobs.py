@@ -7,8 +7,9 @@ Each function takes a SparkSession and the folder holding the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtline.operators import forecast, form, matches, patterns, points, ratings, restoration, scores, stats, win_chance
+from courtline.operators import forecast, form, matches, patterns, points, ratings, restoration, scores, sketches, stats, win_chance
 from courtline.session import reliable_checkpoint, scratch_path
 from courtline.sources.tables import read_table, write_parquet
 
@@ -170,3 +171,19 @@ def restore_point_values(spark: SparkSession, base: str, out: str | None = None)
     restored, aside = restoration.restore_points(read_table(spark, base, "scored_points"))
     write_parquet(aside, f"{out or scratch_path(spark, 'restored-points')}/set_aside")
     return restored
+
+
+def serve_stats_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Serve measures at every level of player, tournament and year."""
+    return stats.serve_stats_rollup(match_summary(spark, base))
+
+
+def merged_serve_sketches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Players and first-serve quartiles of each year, merged from monthly sketches.
+
+    The sketches are written to ``out`` (by default a new folder below the
+    checkpoint folder), from which other periods can be merged.
+    """
+    out = out or scratch_path(spark, "serve-sketches")
+    write_parquet(sketches.monthly_sketches(match_summary(spark, base)), out)
+    return sketches.merged_figures(spark.read.parquet(out), F.year("month"))
