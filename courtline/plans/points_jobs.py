@@ -52,7 +52,7 @@ def rally_shots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def point_order(spark: SparkSession, base: str) -> DataFrame:
-    return points.point_order(load_clean_points(spark, base))
+    return points.point_order(points.ranged_points(load_points(spark, base)))
 
 
 def count_matches(spark: SparkSession, base: str) -> DataFrame:
