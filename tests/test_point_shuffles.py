@@ -11,6 +11,7 @@ from courtline.plans import points_jobs
 
 POINT_JOBS = [
     points_jobs.point_order,
+    points_jobs.return_points_won,
 ]
 
 
