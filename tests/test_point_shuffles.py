@@ -12,6 +12,7 @@ from courtline.plans import points_jobs
 POINT_JOBS = [
     points_jobs.point_order,
     points_jobs.return_points_won,
+    points_jobs.serve_points_won,
 ]
 
 
