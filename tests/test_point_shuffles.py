@@ -13,6 +13,7 @@ POINT_JOBS = [
     points_jobs.point_order,
     points_jobs.return_points_won,
     points_jobs.serve_points_won,
+    points_jobs.ingest_points,
 ]
 
 
