@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from courtline.plans import points_jobs
+from courtline.plans import points_jobs, table_jobs
 
 POINT_JOBS = [
     points_jobs.point_order,
     points_jobs.return_points_won,
     points_jobs.serve_points_won,
     points_jobs.ingest_points,
+    table_jobs.build_match_tables,
 ]
 
 
