@@ -15,6 +15,7 @@ POINT_JOBS = [
     points_jobs.serve_points_won,
     points_jobs.ingest_points,
     table_jobs.build_match_tables,
+    points_jobs.serve_direction_mix,
 ]
 
 
