@@ -16,6 +16,7 @@ POINT_JOBS = [
     points_jobs.ingest_points,
     table_jobs.build_match_tables,
     points_jobs.serve_direction_mix,
+    points_jobs.ace_and_volley_rates,
 ]
 
 
