@@ -17,6 +17,7 @@ POINT_JOBS = [
     table_jobs.build_match_tables,
     points_jobs.serve_direction_mix,
     points_jobs.ace_and_volley_rates,
+    points_jobs.match_rejects,
 ]
 
 
