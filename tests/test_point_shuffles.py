@@ -18,6 +18,7 @@ POINT_JOBS = [
     points_jobs.serve_direction_mix,
     points_jobs.ace_and_volley_rates,
     points_jobs.match_rejects,
+    points_jobs.serve_stats_rollup,
 ]
 
 
