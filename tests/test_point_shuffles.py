@@ -19,6 +19,7 @@ POINT_JOBS = [
     points_jobs.ace_and_volley_rates,
     points_jobs.match_rejects,
     points_jobs.serve_stats_rollup,
+    points_jobs.forecast_matches,
 ]
 
 
