@@ -20,6 +20,7 @@ POINT_JOBS = [
     points_jobs.match_rejects,
     points_jobs.serve_stats_rollup,
     points_jobs.forecast_matches,
+    table_jobs.match_store_duplicate_keys,
 ]
 
 
