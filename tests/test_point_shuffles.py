@@ -21,6 +21,7 @@ POINT_JOBS = [
     points_jobs.serve_stats_rollup,
     points_jobs.forecast_matches,
     table_jobs.match_store_duplicate_keys,
+    points_jobs.player_form_before_match,
 ]
 
 
