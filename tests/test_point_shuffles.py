@@ -22,6 +22,7 @@ POINT_JOBS = [
     points_jobs.forecast_matches,
     table_jobs.match_store_duplicate_keys,
     points_jobs.player_form_before_match,
+    table_jobs.upsert_matches,
 ]
 
 
