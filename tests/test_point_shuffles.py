@@ -23,6 +23,7 @@ POINT_JOBS = [
     table_jobs.match_store_duplicate_keys,
     points_jobs.player_form_before_match,
     table_jobs.upsert_matches,
+    table_jobs.overwritten_matches,
 ]
 
 
