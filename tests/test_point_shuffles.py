@@ -24,6 +24,7 @@ POINT_JOBS = [
     points_jobs.player_form_before_match,
     table_jobs.upsert_matches,
     table_jobs.overwritten_matches,
+    points_jobs.match_summary,
 ]
 
 
