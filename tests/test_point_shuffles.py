@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from courtline.plans import points_jobs, table_jobs
+from courtline.plans import model_jobs, points_jobs, table_jobs
 
 POINT_JOBS = [
     points_jobs.point_order,
     points_jobs.return_points_won,
     points_jobs.serve_points_won,
     points_jobs.ingest_points,
+    model_jobs.retrain_from_points,
     table_jobs.build_match_tables,
     points_jobs.serve_direction_mix,
     points_jobs.ace_and_volley_rates,
