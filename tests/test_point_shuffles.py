@@ -15,6 +15,7 @@ POINT_JOBS = [
     points_jobs.serve_points_won,
     points_jobs.ingest_points,
     model_jobs.retrain_from_points,
+    table_jobs.export_player_match_features,
     table_jobs.build_match_tables,
     points_jobs.serve_direction_mix,
     points_jobs.ace_and_volley_rates,
