@@ -18,6 +18,7 @@ POINT_JOBS = [
     table_jobs.export_player_match_features,
     table_jobs.build_match_tables,
     points_jobs.serve_direction_mix,
+    points_jobs.player_ratings,
     points_jobs.ace_and_volley_rates,
     points_jobs.match_rejects,
     points_jobs.serve_stats_rollup,
