@@ -28,6 +28,7 @@ POINT_JOBS = [
     table_jobs.upsert_matches,
     table_jobs.overwritten_matches,
     points_jobs.match_summary,
+    points_jobs.player_career_serve_stats,
 ]
 
 
