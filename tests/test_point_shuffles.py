@@ -29,6 +29,7 @@ POINT_JOBS = [
     table_jobs.overwritten_matches,
     points_jobs.match_summary,
     points_jobs.player_career_serve_stats,
+    points_jobs.player_year_serve_trend,
 ]
 
 
