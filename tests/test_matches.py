@@ -86,6 +86,14 @@ def test_redelivered_copies_count_once(spark):
     assert matches.match_summary(clean).count() == 1
 
 
+def test_redelivered_copies_without_match_id_count_once(spark):
+    first = point_rows(None, ONE_MATCH, "a.csv", dt.datetime(2024, 1, 8))
+    again = point_rows(None, ONE_MATCH[:3], "b.csv", dt.datetime(2024, 2, 8))
+    red = {r["source_file"]: (r["n_rows"], r["n_repeats"], r["n_matches"])
+           for r in points.redelivered_points(points_df(spark, first + again)).collect()}
+    assert red == {"a.csv": (10, 0, 0), "b.csv": (3, 3, 0)}
+
+
 def test_late_points(spark):
     first = point_rows(ONE_MATCH_ID, ONE_MATCH[:8], "a.csv", dt.datetime(2024, 1, 8, 10))
     late = point_rows(ONE_MATCH_ID, ONE_MATCH[8:], "b.csv", dt.datetime(2024, 4, 9, 9))

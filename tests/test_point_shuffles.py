@@ -30,6 +30,7 @@ POINT_JOBS = [
     points_jobs.match_summary,
     points_jobs.player_career_serve_stats,
     points_jobs.player_year_serve_trend,
+    points_jobs.redelivered_points,
 ]
 
 
